@@ -1,0 +1,18 @@
+-- Actual times with cancelled slots dropped before the top slot is chosen.
+WITH jst AS (
+    SELECT o.confirmation_number, js.clock_in_ts, js.clock_out_ts, js.job_slot_status,
+           row_number() OVER (PARTITION BY op.order_product_sfid
+                ORDER BY js.minimum_qualification_level DESC NULLS FIRST,
+                         (js.job_slot_status <> 'Cancelled') DESC, js.job_slot_sfid DESC,
+                         o.confirmation_number DESC NULLS LAST, js.clock_in_ts DESC NULLS LAST,
+                         js.clock_out_ts DESC NULLS LAST, js.job_slot_status DESC) AS rn
+    FROM move_order o
+    JOIN order_product op ON o.order_sfid = op.order_sfid
+    JOIN job_slot js ON js.order_product_uuid = op.order_product_uuid
+    WHERE js.job_slot_status IN ('Assigned', 'Unassigned', 'Cancelled')
+      AND js.job_slot_status <> 'Cancelled'
+)
+SELECT confirmation_number, min(clock_in_ts) AS actual_start_time_ts, max(clock_out_ts) AS actual_end_time_ts
+FROM jst
+WHERE rn = 1 AND job_slot_status != 'Cancelled'
+GROUP BY 1

@@ -1,0 +1,6 @@
+-- Count and negated total of appeasement lines per order, any status.
+SELECT order_sfid, CAST(count(*) AS BIGINT) AS appeasement_count,
+       CAST(sum(unitprice * -1) AS DECIMAL(38,2)) AS appeasement_amount
+FROM order_product
+WHERE product_code = 'APPEASEMENT'
+GROUP BY 1

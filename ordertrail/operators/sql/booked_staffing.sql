@@ -1,0 +1,8 @@
+-- Workers booked per order, split into drivers (TRANSIT) and labor.
+SELECT o.confirmation_number,
+       CAST(sum(op.workers) AS BIGINT) AS number_of_pros_booked,
+       CAST(sum(CASE WHEN op.product_code = 'TRANSIT' THEN op.workers END) AS BIGINT) AS number_of_driver_pros_booked,
+       CAST(sum(CASE WHEN op.product_code != 'TRANSIT' THEN op.workers END) AS BIGINT) AS number_of_labor_pros_booked
+FROM move_order o
+JOIN order_product op ON op.order_sfid = o.order_sfid
+GROUP BY 1

@@ -1,0 +1,16 @@
+-- Distinct live damage cases, and each settlement line once at its latest version.
+WITH cases AS (
+    SELECT order_sfid, count(DISTINCT case_sfid) AS damage_claims
+    FROM support_case
+    WHERE is_deleted IS FALSE AND claim_type = 'Damage' AND order_sfid IS NOT NULL
+    GROUP BY 1
+), lines AS (
+    SELECT order_sfid, order_product_sfid, unitprice,
+           row_number() OVER (PARTITION BY order_sfid, order_product_sfid ORDER BY system_updated_ts DESC) AS rn
+    FROM order_product WHERE product_code = 'SETTLEMENT'
+), settled AS (
+    SELECT order_sfid, -sum(unitprice) AS damage_amount FROM lines WHERE rn = 1 GROUP BY 1
+)
+SELECT cases.order_sfid, CAST(cases.damage_claims AS BIGINT) AS damage_claims,
+       CAST(settled.damage_amount AS DECIMAL(38,2)) AS damage_amount
+FROM cases LEFT JOIN settled ON settled.order_sfid = cases.order_sfid

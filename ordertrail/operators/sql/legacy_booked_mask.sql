@@ -1,0 +1,5 @@
+-- Which confirmation numbers have booked revenue masked ('ord_%') or legacy revenue ('%ord%').
+SELECT confirmation_number,
+       confirmation_number LIKE 'ord_%' AS is_masked,
+       confirmation_number ILIKE '%ord%' AS is_legacy_revenue
+FROM (SELECT DISTINCT confirmation_number FROM move_order WHERE confirmation_number IS NOT NULL)

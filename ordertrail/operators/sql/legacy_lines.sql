@@ -1,0 +1,12 @@
+-- Billable unquoted lines of completed orders whose confirmation number contains 'ord'.
+SELECT o.confirmation_number, op.order_product_uuid, op.product_code, op.unitprice,
+       op.pricing_strategy_code, op.billable_duration, p.family
+FROM order_product op
+JOIN move_order o ON o.order_sfid = op.order_sfid
+JOIN product_catalog p ON p.product_code = op.product_code
+WHERE o.confirmation_number ILIKE '%ord%'
+  AND op.order_product_status NOT ILIKE '%removed%'
+  AND p.family NOT IN ('Reduction')
+  AND op.product_code NOT IN ('TIP', 'LEGACY_FEE')
+  AND op.package_quote_uuid IS NULL
+  AND o.order_status = 'COMPLETED'

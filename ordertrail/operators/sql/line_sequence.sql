@@ -1,0 +1,15 @@
+-- Order lines with their stops, numbered per order by earliest start and by latest end.
+SELECT o.confirmation_number, op.product_code, op.start_market_code, op.end_market_code,
+       op.start_ts, op.end_ts,
+       CAST(row_number() OVER (PARTITION BY o.confirmation_number
+            ORDER BY op.start_ts ASC NULLS LAST, op.product_code ASC NULLS FIRST,
+                     op.start_market_code ASC NULLS FIRST, op.end_market_code ASC NULLS FIRST,
+                     op.end_ts ASC NULLS FIRST) AS INTEGER) AS start_rn,
+       CAST(row_number() OVER (PARTITION BY o.confirmation_number
+            ORDER BY op.end_ts DESC NULLS FIRST, op.product_code ASC NULLS FIRST,
+                     op.start_market_code ASC NULLS FIRST, op.end_market_code ASC NULLS FIRST,
+                     op.start_ts ASC NULLS FIRST) AS INTEGER) AS end_rn
+FROM move_order o
+JOIN order_product op ON op.order_sfid = o.order_sfid
+LEFT JOIN order_product_location opl ON opl.order_product_sfid = op.order_product_sfid
+LEFT JOIN service_location sl ON sl.location_sfid = opl.location_sfid

@@ -1,0 +1,6 @@
+-- Newest version of each order line.
+SELECT order_product_sfid, order_product_uuid, order_sfid, product_code, order_product_status,
+       pricing_strategy_code, unitprice, estimated_duration, billable_duration, package_quote_uuid,
+       workers, start_market_code, end_market_code, start_ts, end_ts, created_ts, system_updated_ts
+FROM (SELECT *, row_number() OVER (PARTITION BY order_product_sfid ORDER BY system_updated_ts DESC) AS rn FROM order_product)
+WHERE rn = 1

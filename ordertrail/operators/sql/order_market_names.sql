@@ -1,0 +1,14 @@
+-- Order markets with the market name looked up once per role.
+WITH m AS (
+    SELECT o.confirmation_number,
+           max(op.start_market_code) AS start_market_code,
+           max(op.end_market_code) AS end_market_code
+    FROM move_order o JOIN order_product op ON op.order_sfid = o.order_sfid
+    WHERE o.confirmation_number IS NOT NULL
+    GROUP BY 1
+)
+SELECT m.confirmation_number, m.start_market_code, sm.name AS start_market_name,
+       m.end_market_code, em.name AS end_market_name
+FROM m
+LEFT JOIN market_area sm ON sm.market_code = m.start_market_code
+LEFT JOIN market_area em ON em.market_code = m.end_market_code

@@ -1,0 +1,20 @@
+-- Start market of the earliest-starting line, end market of the latest-ending line.
+WITH j AS (
+    SELECT o.confirmation_number, op.start_market_code, op.end_market_code, op.start_ts, op.end_ts
+    FROM move_order o JOIN order_product op ON op.order_sfid = o.order_sfid
+    WHERE o.confirmation_number IS NOT NULL
+), s AS (
+    SELECT confirmation_number, start_market_code,
+           row_number() OVER (PARTITION BY confirmation_number
+                              ORDER BY start_ts ASC, start_market_code ASC NULLS FIRST) AS rn
+    FROM j WHERE start_ts IS NOT NULL
+), e AS (
+    SELECT confirmation_number, end_market_code,
+           row_number() OVER (PARTITION BY confirmation_number
+                              ORDER BY end_ts DESC, end_market_code DESC NULLS LAST) AS rn
+    FROM j WHERE end_ts IS NOT NULL
+)
+SELECT c.confirmation_number, s.start_market_code, e.end_market_code
+FROM (SELECT DISTINCT confirmation_number FROM j) c
+LEFT JOIN s ON s.confirmation_number = c.confirmation_number AND s.rn = 1
+LEFT JOIN e ON e.confirmation_number = c.confirmation_number AND e.rn = 1

@@ -1,0 +1,6 @@
+-- Package lines of each order that are not REMOVED, one row per line.
+SELECT o.confirmation_number, op.product_code, p.name
+FROM move_order o
+JOIN order_product op ON op.order_sfid = o.order_sfid
+JOIN product_catalog p ON p.product_code = op.product_code
+WHERE p.family = 'Package' AND op.order_product_status != 'REMOVED'

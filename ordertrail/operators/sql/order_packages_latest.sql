@@ -1,0 +1,11 @@
+-- One package per order: the most recently created live package line.
+SELECT confirmation_number, product_code, name FROM (
+    SELECT o.confirmation_number, op.product_code, p.name,
+           row_number() OVER (PARTITION BY o.confirmation_number
+                ORDER BY op.created_ts DESC NULLS LAST, op.product_code DESC NULLS LAST, p.name DESC NULLS LAST) AS rn
+    FROM move_order o
+    JOIN order_product op ON op.order_sfid = o.order_sfid
+    JOIN product_catalog p ON p.product_code = op.product_code
+    WHERE p.family = 'Package' AND op.order_product_status != 'REMOVED'
+      AND o.confirmation_number IS NOT NULL
+) WHERE rn = 1

@@ -1,0 +1,6 @@
+-- Mean rating and review count per confirmation number as written on the review.
+SELECT order_code AS confirmation_number,
+       CAST(avg(rating) AS DOUBLE) AS order_review_score,
+       CAST(count(*) AS BIGINT) AS number_of_order_reviews
+FROM order_review
+GROUP BY 1

@@ -1,0 +1,8 @@
+-- Longest billable duration among live quoted lines of completed orders.
+SELECT o.confirmation_number, CAST(max(op.billable_duration) AS DECIMAL(9,2)) AS billable_duration_calc
+FROM move_order o
+JOIN order_product op ON o.order_sfid = op.order_sfid
+WHERE op.order_product_status NOT IN ('REMOVED', 'CANCELLED')
+  AND o.order_status = 'COMPLETED'
+  AND op.package_quote_uuid IS NOT NULL
+GROUP BY 1

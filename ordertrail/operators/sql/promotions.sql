@@ -1,0 +1,8 @@
+-- Promo-code amount and count per order from lines that are not REMOVED.
+SELECT o.confirmation_number,
+       CAST(sum(op.unitprice) AS DECIMAL(38,2)) AS promo_amount,
+       CAST(count(*) AS BIGINT) AS number_of_promos
+FROM move_order o
+JOIN order_product op ON o.order_sfid = op.order_sfid
+WHERE op.product_code = 'PROMOCODE' AND op.order_product_status != 'REMOVED'
+GROUP BY 1

@@ -1,0 +1,13 @@
+-- Kept slots of order lines, ranked per line by required qualification (NULL first).
+SELECT o.confirmation_number,
+       CAST(row_number() OVER (PARTITION BY op.order_product_sfid
+            ORDER BY js.minimum_qualification_level DESC NULLS FIRST,
+                     js.job_slot_sfid ASC NULLS FIRST, o.confirmation_number ASC NULLS FIRST,
+                     op.product_code ASC NULLS FIRST, js.clock_in_ts ASC NULLS FIRST,
+                     js.clock_out_ts ASC NULLS FIRST, js.job_slot_status ASC NULLS FIRST) AS INTEGER) AS rn,
+       js.clock_in_ts, js.clock_out_ts, op.product_code, js.job_slot_status,
+       CAST(date_diff('minute', js.clock_in_ts, js.clock_out_ts) AS BIGINT) AS minutes_worked
+FROM move_order o
+JOIN order_product op ON o.order_sfid = op.order_sfid
+JOIN job_slot js ON js.order_product_uuid = op.order_product_uuid
+WHERE js.job_slot_status IN ('Assigned', 'Unassigned', 'Cancelled')

@@ -1,0 +1,32 @@
+"""SQL statements that state what some operators return, in plain relational form.
+
+They are written for DuckDB over views named after the raw tables and serve as independent
+checks of the DataFrame operators: they keep the self-joins, NOT IN subqueries, windows and
+many-to-many joins that the operators replace with aggregates.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+_PACKAGES = ("ordertrail.operators", "ordertrail.plans")
+
+
+def statement(name: str) -> str:
+    """Text of ``<name>.sql`` from the ``sql`` folder beside the operators or plans."""
+    for package in _PACKAGES:
+        path = resources.files(package).joinpath("sql", f"{name}.sql")
+        if path.is_file():
+            return path.read_text()
+    raise KeyError(f"no SQL statement named {name!r}")
+
+
+def statements() -> dict[str, str]:
+    """Every statement, keyed by name."""
+    out: dict[str, str] = {}
+    for package in _PACKAGES:
+        folder = resources.files(package).joinpath("sql")
+        for entry in folder.iterdir():
+            if entry.name.endswith(".sql"):
+                out[entry.name[: -len(".sql")]] = entry.read_text()
+    return dict(sorted(out.items()))

@@ -1,0 +1,54 @@
+"""Compare a Spark result with a DuckDB statement over the same raw tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import math
+from collections import Counter
+
+import duckdb
+
+from ordertrail.sources.schemas import RAW_SCHEMAS
+
+
+def duckdb_rows(raw_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    for name in RAW_SCHEMAS:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{raw_dir}/{name}.parquet')")
+    cur = con.execute(sql)
+    columns = [d[0] for d in cur.description]
+    return columns, cur.fetchall()
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, float):
+        return None if math.isnan(v) else round(v, 9)
+    if isinstance(v, decimal.Decimal):
+        return v.normalize() if v != 0 else decimal.Decimal(0)
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None)
+    return v
+
+
+def bag(rows) -> Counter:
+    return Counter(tuple(_norm(v) for v in r) for r in rows)
+
+
+def differences(spark_df, raw_dir: str, sql: str, limit: int = 5) -> str:
+    """Empty string when the Spark rows and the DuckDB rows are the same bag; else a report."""
+    columns, expected = duckdb_rows(raw_dir, sql)
+    if list(spark_df.columns) != columns:
+        return f"columns differ: spark {spark_df.columns} vs sql {columns}"
+    got = bag(tuple(r) for r in spark_df.collect())
+    want = bag(expected)
+    if got == want:
+        return ""
+    extra = list((got - want).items())[:limit]
+    missing = list((want - got).items())[:limit]
+    return (
+        f"rows spark={sum(got.values())} sql={sum(want.values())}\n"
+        f"only in spark: {extra}\nonly in sql: {missing}"
+    )
