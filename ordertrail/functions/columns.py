@@ -17,7 +17,6 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _col(c: str | Column) -> Column:
@@ -26,7 +25,8 @@ def _col(c: str | Column) -> Column:
 
 def minute_index(ts: str | Column) -> Column:
     """Whole minutes since 1970-01-01 00:00, floored: the minute a timestamp falls in."""
-    seconds = (_col(ts) - _EPOCH).cast("decimal(20,6)")
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    seconds = (_col(ts) - epoch).cast("decimal(20,6)")
     return F.floor(seconds / F.lit(60)).cast("long")
 
 

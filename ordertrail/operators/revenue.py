@@ -68,7 +68,7 @@ def booked_revenue(
 
 def package_duration(move_order: DataFrame, order_product: DataFrame) -> DataFrame:
     """Longest billable duration among live quoted lines of each completed order."""
-    t = LineTests
+    t = LineTests()
     lines = order_lines(move_order, order_product).filter(t.package)
     return lines.groupBy(CN).agg(
         F.max("billable_duration").cast("decimal(9,2)").alias("billable_duration_calc")
@@ -80,7 +80,7 @@ def legacy_lines(
 ) -> DataFrame:
     """Billable unquoted lines of completed legacy orders, one row per joined line."""
     lines = with_product(order_lines(move_order, order_product), product_catalog, "inner")
-    return lines.filter(LineTests.legacy_line).select(
+    return lines.filter(LineTests().legacy_line).select(
         CN,
         "order_product_uuid",
         "product_code",

@@ -28,41 +28,49 @@ MONEY = "decimal(38,2)"
 
 
 class LineTests:
-    """Line predicates, each with SQL semantics: a NULL operand rejects the line."""
-
-    status = F.col("order_product_status")
-    family = F.col("family")
-    pricing = F.col("pricing_strategy_code")
-    quoted = F.col("package_quote_uuid").isNotNull()
-    unquoted = F.col("package_quote_uuid").isNull()
-    completed = F.col("order_status") == COMPLETED
-    # Booked revenue and schedules ignore reductions and tips; a line without a product fails.
-    billable_family = not_in("family", ("Reduction", "Tip"))
-    # Executed revenue drops removed and cancelled lines (exact codes).
-    live = not_in("order_product_status", ("REMOVED", "CANCELLED"))
-    # Legacy revenue drops any status containing 'removed' in any case.
-    not_removed_any_case = ~F.col("order_product_status").ilike("%removed%")
-    is_fixed = F.coalesce(F.col("pricing_strategy_code") == FIXED, F.lit(False))
-
-    # Lines of the current (package-era) executed revenue.
-    current = live & billable_family & completed & unquoted
-    # Quoted lines whose billable duration prices the order's hourly lines.
-    package = completed & live & quoted
-    # Legacy orders: 'ord' anywhere in the confirmation number, any case.
-    legacy_base = contains_ord(F.col(CN)) & not_removed_any_case & (F.col("family") != "Reduction")
-    legacy_line = (
-        legacy_base & not_in("product_code", ("TIP", "LEGACY_FEE")) & unquoted & completed
-    )
-    legacy_quoted = legacy_base & quoted
-    # Booking batches.
-    booked = unquoted & billable_family
-    scheduled = billable_family & F.col("start_ts").isNotNull()
+    """Line predicates, each with SQL semantics: a NULL operand rejects the line.
+
+    Built per call, since Column objects need an active Spark session.
+    """
+
+    def __init__(self) -> None:
+        self.status = F.col("order_product_status")
+        self.family = F.col("family")
+        self.pricing = F.col("pricing_strategy_code")
+        self.quoted = F.col("package_quote_uuid").isNotNull()
+        self.unquoted = F.col("package_quote_uuid").isNull()
+        self.completed = F.col("order_status") == COMPLETED
+        # Booked revenue and schedules ignore reductions and tips; a line without a product fails.
+        self.billable_family = not_in("family", ("Reduction", "Tip"))
+        # Executed revenue drops removed and cancelled lines (exact codes).
+        self.live = not_in("order_product_status", ("REMOVED", "CANCELLED"))
+        # Legacy revenue drops any status containing 'removed' in any case.
+        self.not_removed_any_case = ~F.col("order_product_status").ilike("%removed%")
+        self.is_fixed = F.coalesce(self.pricing == FIXED, F.lit(False))
+        # Lines of the current (package-era) executed revenue.
+        self.current = self.live & self.billable_family & self.completed & self.unquoted
+        # Quoted lines whose billable duration prices the order's hourly lines.
+        self.package = self.completed & self.live & self.quoted
+        # Legacy orders: 'ord' anywhere in the confirmation number, any case.
+        self.legacy_base = (
+            contains_ord(F.col(CN)) & self.not_removed_any_case & (self.family != "Reduction")
+        )
+        self.legacy_line = (
+            self.legacy_base
+            & not_in("product_code", ("TIP", "LEGACY_FEE"))
+            & self.unquoted
+            & self.completed
+        )
+        self.legacy_quoted = self.legacy_base & self.quoted
+        # Booking batches.
+        self.booked = self.unquoted & self.billable_family
+        self.scheduled = self.billable_family & F.col("start_ts").isNotNull()
 
 
 def booked_line_value() -> Column:
     """What a booked line is worth: its price if FIXED or partner-referred, else price x hours."""
     return (
-        F.when(LineTests.pricing == FIXED, F.col("unitprice"))
+        F.when(F.col("pricing_strategy_code") == FIXED, F.col("unitprice"))
         .when(F.col("affiliated_partner_sfid").isNotNull(), F.col("unitprice"))
         .otherwise(F.col("unitprice") * F.col("estimated_duration"))
     )
@@ -89,7 +97,7 @@ def order_line_rollup(
     is constant per order, so the hourly sum is ``duration x sum(unitprice)``, computed in the
     same pass without joining lines back to the per-order duration.
     """
-    t = LineTests
+    t = LineTests()
     lines = joined_lines(move_order, order_product, product_catalog)
     legacy_value = F.when(t.legacy_line & (t.pricing == FIXED), F.col("unitprice")).when(
         t.legacy_line & (t.pricing == HOURLY), F.col("unitprice") * F.col("billable_duration")
@@ -143,7 +151,7 @@ def batch_rollup(move_order: DataFrame, order_product: DataFrame, product_catalo
 
     Lines booked together share ``created_ts``; such a group is a booking batch.
     """
-    t = LineTests
+    t = LineTests()
     lines = joined_lines(move_order, order_product, product_catalog)
     return lines.groupBy(CN, "created_ts").agg(
         F.count_if(t.booked).alias("booked_lines"),

@@ -15,14 +15,20 @@ of the table. ``number_rows`` computes the same numbers without gathering a grou
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# The per-task numbering runs in Python workers; shipping this module's functions by value lets
+# executors run it without the package being installed there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _PID = "__rn_partition"
 _LOCAL = "__rn_local"
 _OFFSET = "__rn_offset"

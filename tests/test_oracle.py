@@ -1,0 +1,45 @@
+"""Each query against its DuckDB statement, on a sample data set and on the odd data set."""
+
+from __future__ import annotations
+
+import pytest
+from pyspark.sql import functions as F
+
+from ordertrail import jobs, sqltext
+from tests.oracle import differences, duckdb_rows
+
+# line_sequence's start and end ranks may pair up differently on identical rows; it is
+# checked below with each ranking compared on its own.
+EXACT = [name for name in sqltext.statements() if name != "line_sequence"]
+
+
+@pytest.mark.parametrize("name", EXACT)
+def test_matches_statement_sample(spark, sf001, name):
+    report = differences(getattr(jobs, name)(spark, sf001), sf001, sqltext.statement(name))
+    assert report == ""
+
+
+@pytest.mark.parametrize("name", EXACT)
+def test_matches_statement_odd_rows(spark, odd, name):
+    report = differences(getattr(jobs, name)(spark, odd), odd, sqltext.statement(name))
+    assert report == ""
+
+
+@pytest.mark.parametrize("dataset", ["sf001", "odd"])
+def test_line_sequence_each_ranking(spark, request, dataset):
+    raw_dir = request.getfixturevalue(dataset)
+    got = jobs.line_sequence(spark, raw_dir)
+    _, rows = duckdb_rows(raw_dir, sqltext.statement("line_sequence"))
+    for drop in ("start_rn", "end_rn"):
+        keep = [c for c in got.columns if c != drop]
+        want = [tuple(v for c, v in zip(got.columns, r) if c != drop) for r in rows]
+        from tests.oracle import bag
+
+        assert bag(tuple(r) for r in got.select(*keep).collect()) == bag(want)
+
+
+def test_fact_table_is_sorted(spark, tiny):
+    facts = jobs.order_fact_build(spark, tiny)
+    cns = [r[0] for r in facts.select("confirmation_number").collect()]
+    assert cns == sorted(cns)
+    assert facts.filter(F.col("confirmation_number").isNull()).count() == 0
