@@ -40,14 +40,28 @@ def month_start(ts: str | Column) -> Column:
     return F.trunc(F.to_date(_col(ts)), "month")
 
 
-def first_key(ts: str | Column, *tiebreak: str | Column) -> Column:
-    """Sort key whose minimum is the earliest timestamp, with NULL after every value."""
-    return F.struct(_col(ts).isNull().alias("k0"), _col(ts).alias("k1"), *[_col(t) for t in tiebreak])
+def epoch_micros(ts: str | Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a TIMESTAMP_NTZ, independent of the time zone."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    seconds = (_col(ts) - epoch).cast("decimal(20,6)")
+    return (seconds * F.lit(1_000_000)).cast("long")
+
+
+_LARGEST = 2**63 - 1
+
+
+def first_key(ts: str | Column) -> Column:
+    """Sort key whose minimum is the earliest timestamp, with NULL after every value.
+
+    A long rather than a struct, so ``min_by`` over it keeps a fixed-width buffer and Spark
+    can use hash aggregation.
+    """
+    return F.coalesce(epoch_micros(ts), F.lit(_LARGEST))
 
 
-def last_key(ts: str | Column, *tiebreak: str | Column) -> Column:
+def last_key(ts: str | Column) -> Column:
     """Sort key whose maximum is NULL when present, else the latest timestamp."""
-    return first_key(ts, *tiebreak)
+    return first_key(ts)
 
 
 def not_in(c: str | Column, values: Iterable[str]) -> Column:

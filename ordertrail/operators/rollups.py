@@ -88,14 +88,13 @@ def joined_lines(move_order: DataFrame, order_product: DataFrame, product_catalo
     return with_product(order_lines(move_order, order_product), product_catalog, "left")
 
 
-def order_line_rollup(
-    move_order: DataFrame, order_product: DataFrame, product_catalog: DataFrame
-) -> DataFrame:
-    """One row per confirmation number (NULL is one group) with every per-order line measure.
+def batch_rollup(move_order: DataFrame, order_product: DataFrame, product_catalog: DataFrame) -> DataFrame:
+    """One row per (confirmation number, line created_ts) with every line measure, partially.
 
-    Executed revenue of hourly lines is ``unitprice x package duration``; the package duration
-    is constant per order, so the hourly sum is ``duration x sum(unitprice)``, computed in the
-    same pass without joining lines back to the per-order duration.
+    Lines booked together share ``created_ts``; such a group is a booking batch. Besides the
+    batch's own booked value and schedule, it carries partial sums, counts and maxima of the
+    per-order measures, so ``order_line_rollup`` is a second, much smaller aggregate and the
+    line table is scanned and joined once for all of them.
     """
     t = LineTests()
     lines = joined_lines(move_order, order_product, product_catalog)
@@ -104,7 +103,12 @@ def order_line_rollup(
     )
     code = F.col("product_code")
     promo = (code == PROMOCODE) & (t.status != "REMOVED")
-    rollup = lines.groupBy(CN).agg(
+    return lines.groupBy(CN, "created_ts").agg(
+        F.count_if(t.booked).alias("booked_lines"),
+        F.sum(F.when(t.booked, booked_line_value())).cast(REVENUE_MONEY).alias("booked_revenue"),
+        F.count_if(t.scheduled).alias("scheduled_lines"),
+        F.min(F.when(t.scheduled, F.col("start_ts"))).alias("start_ts"),
+        F.max(F.when(t.scheduled, F.col("end_ts"))).alias("end_ts"),
         F.count_if(t.package).alias("package_lines"),
         F.max(F.when(t.package, F.col("billable_duration"))).alias("package_duration"),
         F.count_if(t.current).alias("current_lines"),
@@ -113,50 +117,65 @@ def order_line_rollup(
         F.count_if(t.legacy_line).alias("legacy_lines"),
         F.count_if(t.legacy_quoted).alias("legacy_quoted_lines"),
         F.sum(legacy_value).alias("legacy_value"),
-        F.sum("workers").alias("number_of_pros_booked"),
-        F.sum(F.when(code == TRANSIT, F.col("workers"))).alias("number_of_driver_pros_booked"),
-        F.sum(F.when(code != TRANSIT, F.col("workers"))).alias("number_of_labor_pros_booked"),
-        F.count_if(promo).alias("number_of_promos"),
-        F.sum(F.when(promo, F.col("unitprice"))).alias("promo_amount"),
+        F.sum("workers").alias("pros"),
+        F.sum(F.when(code == TRANSIT, F.col("workers"))).alias("driver_pros"),
+        F.sum(F.when(code != TRANSIT, F.col("workers"))).alias("labor_pros"),
+        F.count_if(promo).alias("promos"),
+        F.sum(F.when(promo, F.col("unitprice"))).alias("promo_value"),
     )
+
+
+def order_aggregates() -> list[Column]:
+    """Aggregates over batch rows that complete the per-order line measures."""
+    return [
+        F.sum("package_lines").alias("package_lines"),
+        F.max("package_duration").alias("package_duration"),
+        F.sum("current_lines").alias("current_lines"),
+        F.sum("current_fixed").alias("current_fixed"),
+        F.sum("current_other").alias("current_other"),
+        F.sum("legacy_lines").alias("legacy_lines"),
+        F.sum("legacy_quoted_lines").alias("legacy_quoted_lines"),
+        F.sum("legacy_value").alias("legacy_value"),
+        F.sum("pros").alias("pros"),
+        F.sum("driver_pros").alias("driver_pros"),
+        F.sum("labor_pros").alias("labor_pros"),
+        F.sum("promos").alias("promos"),
+        F.sum("promo_value").alias("promo_value"),
+    ]
+
+
+def order_measures() -> list[Column]:
+    """Final per-order line measures, over the columns ``order_aggregates`` produces.
+
+    Executed revenue of hourly lines is ``unitprice x package duration``; the package duration
+    is constant per order, so the hourly sum is ``duration x sum(unitprice)``, computed without
+    joining lines back to the per-order duration.
+    """
     # A NULL confirmation number never finds a package duration: that lookup is a join on it.
     duration = F.when(F.col(CN).isNotNull(), F.col("package_duration"))
     current = F.when(
         F.col("current_lines") > 0,
         add_nullable(F.col("current_fixed"), duration * F.col("current_other")),
     )
-    legacy = F.when(
-        (F.col("legacy_lines") > 0) & (F.col("legacy_quoted_lines") == 0), F.col("legacy_value")
-    )
-    return rollup.select(
-        CN,
+    has_legacy = (F.col("legacy_lines") > 0) & (F.col("legacy_quoted_lines") == 0)
+    return [
         F.col("package_lines"),
         F.col("package_duration").cast("decimal(9,2)").alias("billable_duration_calc"),
         F.col("current_lines"),
         current.cast(REVENUE_MONEY).alias("current_revenue"),
-        ((F.col("legacy_lines") > 0) & (F.col("legacy_quoted_lines") == 0)).alias(
-            "has_legacy_revenue"
-        ),
-        legacy.cast(REVENUE_MONEY).alias("legacy_revenue"),
-        F.col("number_of_pros_booked").cast("long"),
-        F.col("number_of_driver_pros_booked").cast("long"),
-        F.col("number_of_labor_pros_booked").cast("long"),
-        F.col("number_of_promos").cast("long"),
-        F.col("promo_amount").cast(MONEY),
-        )
-
+        has_legacy.alias("has_legacy_revenue"),
+        F.when(has_legacy, F.col("legacy_value")).cast(REVENUE_MONEY).alias("legacy_revenue"),
+        F.col("pros").cast("long").alias("number_of_pros_booked"),
+        F.col("driver_pros").cast("long").alias("number_of_driver_pros_booked"),
+        F.col("labor_pros").cast("long").alias("number_of_labor_pros_booked"),
+        F.col("promos").cast("long").alias("number_of_promos"),
+        F.col("promo_value").cast(MONEY).alias("promo_amount"),
+    ]
 
-def batch_rollup(move_order: DataFrame, order_product: DataFrame, product_catalog: DataFrame) -> DataFrame:
-    """One row per (confirmation number, line created_ts) with booked value and schedule.
 
-    Lines booked together share ``created_ts``; such a group is a booking batch.
-    """
-    t = LineTests()
-    lines = joined_lines(move_order, order_product, product_catalog)
-    return lines.groupBy(CN, "created_ts").agg(
-        F.count_if(t.booked).alias("booked_lines"),
-        F.sum(F.when(t.booked, booked_line_value())).cast(REVENUE_MONEY).alias("booked_revenue"),
-        F.count_if(t.scheduled).alias("scheduled_lines"),
-        F.min(F.when(t.scheduled, F.col("start_ts"))).alias("start_ts"),
-        F.max(F.when(t.scheduled, F.col("end_ts"))).alias("end_ts"),
-    )
+def order_line_rollup(
+    move_order: DataFrame, order_product: DataFrame, product_catalog: DataFrame
+) -> DataFrame:
+    """One row per confirmation number (NULL is one group) with every per-order line measure."""
+    batches = batch_rollup(move_order, order_product, product_catalog)
+    return batches.groupBy(CN).agg(*order_aggregates()).select(CN, *order_measures())

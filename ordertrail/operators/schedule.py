@@ -25,15 +25,13 @@ def schedule_batches(
 
 def first_and_last_window(batches: DataFrame) -> DataFrame:
     """Scheduled window of each order's first and last batch, picked by aggregation."""
-    window = F.struct("start_ts", "end_ts")
-    first = F.min_by(window, first_key("created_ts"))
-    last = F.max_by(window, last_key("created_ts"))
-    return batches.groupBy(CN).agg(first.alias("first"), last.alias("last")).select(
-        CN,
-        F.col("first.start_ts").alias("booked_start_time_at_booking"),
-        F.col("first.end_ts").alias("booked_end_time_at_booking"),
-        F.col("last.start_ts").alias("booked_start_time_at_move_start"),
-        F.col("last.end_ts").alias("booked_end_time_at_move_start"),
+    first = first_key("created_ts")
+    last = last_key("created_ts")
+    return batches.groupBy(CN).agg(
+        F.min_by("start_ts", first).alias("booked_start_time_at_booking"),
+        F.min_by("end_ts", first).alias("booked_end_time_at_booking"),
+        F.max_by("start_ts", last).alias("booked_start_time_at_move_start"),
+        F.max_by("end_ts", last).alias("booked_end_time_at_move_start"),
     )
 
 

@@ -4,9 +4,9 @@ One row per stored order version with a confirmation number that has markets, bo
 and a booked schedule, repeated once per live package line of its order. The plan is organized
 by grain rather than by column group:
 
-- one conditional aggregate over order lines gives executed revenue, booked crew and promos;
-- one aggregate over booking batches gives booked revenue and schedule of the first and the
-  last batch (``min_by``/``max_by``, no window);
+- one conditional aggregate over order lines, per booking batch, then one aggregate over the
+  batches of each order give executed revenue, booked crew, promos, and booked revenue and
+  schedule of the first and the last batch (``min_by``/``max_by``, no window);
 - slots, payments, payouts, reviews, damage and appeasements are each reduced to one row per
   key before they are joined;
 - the order rows are shuffled once by ``order_sfid`` (damage, appeasements) and once by
@@ -36,7 +36,12 @@ from ordertrail.operators.lines import CN
 from ordertrail.operators.markets import order_markets, order_markets_first_last, with_market_names
 from ordertrail.operators.payments import customer_payments, worker_payouts
 from ordertrail.operators.revenue import executed_revenue_corrected
-from ordertrail.operators.rollups import REVENUE_MONEY, batch_rollup, order_line_rollup
+from ordertrail.operators.rollups import (
+    REVENUE_MONEY,
+    batch_rollup,
+    order_aggregates,
+    order_measures,
+)
 from ordertrail.operators.slots import (
     actual_times_corrected,
     slot_pairs,
@@ -67,49 +72,64 @@ FACT_COLUMNS = (
 CURRENCY = "USD"
 
 
-def booked_first_last(batches: DataFrame) -> DataFrame:
-    """Booked revenue and schedule of the first and last batch, in one aggregate per order.
+def first_last_aggregates() -> list[Column]:
+    """Booked revenue and schedule of the first and last batch, as aggregates over batches.
 
     A batch counts for revenue if it has booked lines and for the schedule if it has scheduled
     lines; a key that is NULL for the other batches makes ``min_by``/``max_by`` skip them.
     """
     booked = F.col("booked_lines") > 0
     scheduled = F.col("scheduled_lines") > 0
-    window = F.struct("start_ts", "end_ts")
-
-    def pick(agg, value: Column, cond: Column, key: Column) -> Column:
-        return agg(value, F.when(cond, key))
-
-    agg = batches.groupBy(CN).agg(
+    first_booked = F.when(booked, first_key("created_ts"))
+    last_booked = F.when(booked, last_key("created_ts"))
+    first_scheduled = F.when(scheduled, first_key("created_ts"))
+    last_scheduled = F.when(scheduled, last_key("created_ts"))
+    return [
         F.count_if(booked).alias("booked_batches"),
         F.count_if(scheduled).alias("scheduled_batches"),
-        pick(F.min_by, F.col("booked_revenue"), booked, first_key("created_ts")).alias("rev_first"),
-        pick(F.max_by, F.col("booked_revenue"), booked, last_key("created_ts")).alias("rev_last"),
-        pick(F.min_by, window, scheduled, first_key("created_ts")).alias("win_first"),
-        pick(F.max_by, window, scheduled, last_key("created_ts")).alias("win_last"),
+        F.min_by("booked_revenue", first_booked).alias("rev_first"),
+        F.max_by("booked_revenue", last_booked).alias("rev_last"),
+        F.min_by("start_ts", first_scheduled).alias("first_start"),
+        F.min_by("end_ts", first_scheduled).alias("first_end"),
+        F.max_by("start_ts", last_scheduled).alias("last_start"),
+        F.max_by("end_ts", last_scheduled).alias("last_end"),
+    ]
+
+
+def order_rollup(raw: RawTables) -> DataFrame:
+    """Every per-order line measure of the fact table, from one aggregate over batches.
+
+    Only orders with both a booked and a scheduled batch are kept (they are inner-joined).
+    """
+    batches = batch_rollup(raw.move_order, raw.order_product, raw.product_catalog)
+    rollup = batches.filter(F.col(CN).isNotNull()).groupBy(CN).agg(
+        *order_aggregates(), *first_last_aggregates()
     )
-    return agg.filter((F.col("booked_batches") > 0) & (F.col("scheduled_batches") > 0)).select(
+    rollup = rollup.filter((F.col("booked_batches") > 0) & (F.col("scheduled_batches") > 0))
+    measures = rollup.select(
         CN,
+        *order_measures(),
         F.col("rev_first").cast(REVENUE_MONEY).alias("booked_revenue_at_booking"),
         F.col("rev_last").cast(REVENUE_MONEY).alias("booked_revenue_at_move_start"),
-        F.col("win_first.start_ts").alias("booked_start_time_at_booking"),
-        F.col("win_first.end_ts").alias("booked_end_time_at_booking"),
-        F.col("win_last.start_ts").alias("booked_start_time_at_move_start"),
-        F.col("win_last.end_ts").alias("booked_end_time_at_move_start"),
+        F.col("first_start").alias("booked_start_time_at_booking"),
+        F.col("first_end").alias("booked_end_time_at_booking"),
+        F.col("last_start").alias("booked_start_time_at_move_start"),
+        F.col("last_end").alias("booked_end_time_at_move_start"),
     )
-
-
-def line_measures(raw: RawTables) -> DataFrame:
-    """Executed revenue, booked crew and promotions per confirmation number."""
-    rollup = order_line_rollup(raw.move_order, raw.order_product, raw.product_catalog)
     executed = F.when(
         F.col("current_lines") > 0,
         F.coalesce(F.col("current_revenue"), F.lit(0)) + F.coalesce(F.col("legacy_revenue"), F.lit(0)),
     )
     promo = F.col("number_of_promos") > 0
-    return rollup.filter(F.col(CN).isNotNull()).select(
+    return measures.select(
         CN,
         executed.cast(REVENUE_MONEY).alias("executed_revenue"),
+        "booked_revenue_at_booking",
+        "booked_revenue_at_move_start",
+        "booked_start_time_at_booking",
+        "booked_end_time_at_booking",
+        "booked_start_time_at_move_start",
+        "booked_end_time_at_move_start",
         "number_of_pros_booked",
         "number_of_driver_pros_booked",
         "number_of_labor_pros_booked",
@@ -180,8 +200,7 @@ def order_fact_table(
         markets = order_markets(mo, op)
         damage = damage_claims(raw.support_case, op)
         packages = order_packages(mo, op, pc)
-    booked = booked_first_last(batch_rollup(mo, op, pc))
-    lines = line_measures(raw)
+    lines = order_rollup(raw)
     if corrected:
         executed = executed_revenue_corrected(mo, op, pc)
         lines = lines.drop("executed_revenue").join(executed, CN, "left")
@@ -192,8 +211,7 @@ def order_fact_table(
         base.join(damage, "order_sfid", "left")
         .join(appeasements(op), "order_sfid", "left")
         .join(markets, CN, "inner")
-        .join(booked, CN, "inner")
-        .join(lines, CN, "left")
+        .join(lines, CN, "inner")
         .join(times, CN, "left")
         .join(staffing, CN, "left")
         .join(payment_measures(raw), CN, "left")
