@@ -8,8 +8,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordertrail.operators import adjustments, markets, payments, revenue, schedule, slots, snapshots
+from ordertrail.operators import (
+    adjustments,
+    approx,
+    audits,
+    crews,
+    markets,
+    payments,
+    reports,
+    revenue,
+    schedule,
+    slots,
+    snapshots,
+)
 from ordertrail.plans import order_facts
+from ordertrail.session import run_folder
+from ordertrail.sources.loader import load_raw_tables
 from ordertrail.sources.raw import read_raw
 
 
@@ -169,3 +183,108 @@ def order_fact_build(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def order_fact_corrected(spark: SparkSession, raw_dir: str) -> DataFrame:
     return order_facts.order_fact_table(read_raw(spark, raw_dir), corrected=True)
+
+
+def order_status_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.order_status_by_month(read_raw(spark, raw_dir).move_order)
+
+
+def cancellation_breakdown(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.cancellation_breakdown(read_raw(spark, raw_dir).move_order)
+
+
+def refund_summary_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    r = read_raw(spark, raw_dir)
+    return reports.refund_summary_by_month(r.payment_txn, r.move_order)
+
+
+def revenue_by_market_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    r = read_raw(spark, raw_dir)
+    return reports.revenue_by_market_month(r.move_order, r.order_product, r.product_catalog)
+
+
+def booked_vs_executed_gap(spark: SparkSession, raw_dir: str) -> DataFrame:
+    r = read_raw(spark, raw_dir)
+    return reports.booked_vs_executed_gap(r.move_order, r.order_product, r.product_catalog)
+
+
+def schedule_adherence(spark: SparkSession, raw_dir: str) -> DataFrame:
+    r = read_raw(spark, raw_dir)
+    return reports.schedule_adherence(r.move_order, r.order_product, r.job_slot, r.product_catalog)
+
+
+def staffing_gap(spark: SparkSession, raw_dir: str) -> DataFrame:
+    r = read_raw(spark, raw_dir)
+    return reports.staffing_gap(r.move_order, r.order_product, r.job_slot, r.product_catalog)
+
+
+def order_margin(spark: SparkSession, raw_dir: str) -> DataFrame:
+    r = read_raw(spark, raw_dir)
+    return reports.order_margin(
+        r.move_order, r.order_product, r.product_catalog, r.job_slot, r.payment_txn
+    )
+
+
+def partner_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    r = read_raw(spark, raw_dir)
+    return reports.partner_revenue(r.move_order, r.order_product, r.product_catalog, r.partner_account)
+
+
+def damage_rate_by_market(spark: SparkSession, raw_dir: str) -> DataFrame:
+    r = read_raw(spark, raw_dir)
+    return reports.damage_rate_by_market(r.move_order, r.order_product, r.support_case)
+
+
+def review_score_by_market(spark: SparkSession, raw_dir: str) -> DataFrame:
+    r = read_raw(spark, raw_dir)
+    return reports.review_score_by_market(r.move_order, r.order_product, r.order_review)
+
+
+def promo_usage_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    r = read_raw(spark, raw_dir)
+    return reports.promo_usage_by_month(r.move_order, r.order_product, r.product_catalog)
+
+
+def package_mix_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    r = read_raw(spark, raw_dir)
+    return reports.package_mix_by_month(r.move_order, r.order_product, r.product_catalog)
+
+
+def pro_activity(spark: SparkSession, raw_dir: str) -> DataFrame:
+    r = read_raw(spark, raw_dir)
+    return reports.pro_activity(r.job_slot, r.payment_txn)
+
+
+def raw_key_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return audits.raw_key_audit(read_raw(spark, raw_dir, broadcast_dimensions=False))
+
+
+def orphan_reference_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return audits.orphan_reference_audit(read_raw(spark, raw_dir, broadcast_dimensions=False))
+
+
+def raw_table_load(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Validate and copy the raw tables into a new folder under the checkpoint folder."""
+    return load_raw_tables(spark, raw_dir, run_folder(spark, "raw_load"))
+
+
+def approx_customers_by_market_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    r = read_raw(spark, raw_dir)
+    return approx.approx_customers_by_market_month(r.move_order, r.order_product, r.product_catalog)
+
+
+def approx_distinct_pros_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return approx.approx_distinct_pros_by_month(read_raw(spark, raw_dir).job_slot)
+
+
+def approx_minutes_quantiles_by_market(spark: SparkSession, raw_dir: str) -> DataFrame:
+    r = read_raw(spark, raw_dir)
+    return approx.approx_minutes_quantiles_by_market(r.move_order, r.order_product, r.job_slot)
+
+
+def approx_top_products(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return approx.approx_top_products(read_raw(spark, raw_dir).order_product)
+
+
+def crew_components(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return crews.crew_components(read_raw(spark, raw_dir).job_slot)

@@ -1,0 +1,10 @@
+-- Cancelled current-state orders by cancellation type and reason.
+WITH cur AS (
+SELECT order_sfid, confirmation_number, order_code, order_status, is_guaranteed, long_distance,
+       affiliated_partner_sfid, affiliated_partner_code, account_sfid, account_uuid,
+       cancellation_reason, cancellation_type, created_ts, system_updated_ts
+FROM (SELECT *, row_number() OVER (PARTITION BY order_sfid ORDER BY system_updated_ts DESC) AS rn FROM move_order)
+WHERE rn = 1
+)
+SELECT cancellation_type, cancellation_reason, CAST(count(*) AS BIGINT) AS orders
+FROM cur WHERE order_status = 'CANCELLED' GROUP BY 1, 2

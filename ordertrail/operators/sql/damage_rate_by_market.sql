@@ -1,0 +1,35 @@
+-- Orders, orders with live damage claims and damage paid, per start market.
+WITH om AS (
+WITH info AS (
+    SELECT o.confirmation_number, op.start_market_code, op.end_market_code,
+           row_number() OVER (PARTITION BY o.confirmation_number ORDER BY op.start_ts ASC NULLS LAST) AS start_rn,
+           row_number() OVER (PARTITION BY o.confirmation_number ORDER BY op.end_ts DESC NULLS FIRST) AS end_rn
+    FROM move_order o
+    JOIN order_product op ON op.order_sfid = o.order_sfid
+    LEFT JOIN order_product_location opl ON opl.order_product_sfid = op.order_product_sfid
+    LEFT JOIN service_location sl ON sl.location_sfid = opl.location_sfid
+)
+SELECT s.confirmation_number,
+       max(s.start_market_code) AS start_market_code,
+       max(e.end_market_code) AS end_market_code
+FROM info s JOIN info e ON e.confirmation_number = s.confirmation_number
+WHERE s.start_rn = 1 OR e.end_rn = 1
+GROUP BY 1
+),
+dc AS (
+SELECT c.order_sfid,
+       CAST(count(*) AS BIGINT) AS damage_claims,
+       CAST(sum(op.unitprice * -1) AS DECIMAL(38,2)) AS damage_amount
+FROM support_case c
+LEFT JOIN order_product op ON c.order_sfid = op.order_sfid AND op.product_code = 'SETTLEMENT'
+WHERE c.is_deleted IS FALSE AND c.claim_type = 'Damage' AND c.order_sfid IS NOT NULL
+GROUP BY 1
+),
+sfids AS (SELECT DISTINCT confirmation_number, order_sfid FROM move_order WHERE confirmation_number IS NOT NULL),
+per_order AS (SELECT sfids.confirmation_number, sum(dc.damage_amount) AS damage_amount
+              FROM sfids JOIN dc ON dc.order_sfid = sfids.order_sfid GROUP BY 1)
+SELECT om.start_market_code, CAST(count(*) AS BIGINT) AS orders,
+       CAST(count(per_order.confirmation_number) AS BIGINT) AS orders_with_damage,
+       CAST(sum(per_order.damage_amount) AS DECIMAL(38,2)) AS damage_amount
+FROM om LEFT JOIN per_order ON per_order.confirmation_number = om.confirmation_number
+GROUP BY 1

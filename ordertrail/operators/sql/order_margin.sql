@@ -1,0 +1,72 @@
+-- Executed revenue minus processed payouts, per order.
+WITH er AS (
+WITH executed AS (
+WITH bpd AS (
+    SELECT o.confirmation_number, max(op.billable_duration) AS billable_duration_calc
+    FROM move_order o JOIN order_product op ON o.order_sfid = op.order_sfid
+    WHERE op.order_product_status NOT IN ('REMOVED', 'CANCELLED')
+      AND o.order_status = 'COMPLETED' AND op.package_quote_uuid IS NOT NULL
+    GROUP BY 1
+)
+SELECT o.confirmation_number,
+       CAST(sum(CASE WHEN op.pricing_strategy_code = 'FIXED' THEN op.unitprice
+                     ELSE bpd.billable_duration_calc * op.unitprice END) AS DECIMAL(38,4)) AS executed_revenue
+FROM move_order o
+JOIN order_product op ON o.order_sfid = op.order_sfid
+LEFT JOIN bpd ON bpd.confirmation_number = o.confirmation_number
+LEFT JOIN product_catalog p ON p.product_code = op.product_code
+WHERE op.order_product_status NOT IN ('REMOVED', 'CANCELLED')
+  AND p.family NOT IN ('Reduction', 'Tip')
+  AND o.order_status = 'COMPLETED'
+  AND op.package_quote_uuid IS NULL
+GROUP BY 1
+),
+legacy_executed AS (
+WITH npl AS (
+    SELECT o.confirmation_number, op.unitprice, op.pricing_strategy_code, op.billable_duration
+    FROM order_product op
+    JOIN move_order o ON o.order_sfid = op.order_sfid
+    JOIN product_catalog p ON p.product_code = op.product_code
+    WHERE o.confirmation_number ILIKE '%ord%'
+      AND op.order_product_status NOT ILIKE '%removed%'
+      AND p.family NOT IN ('Reduction')
+      AND op.product_code NOT IN ('TIP', 'LEGACY_FEE')
+      AND op.package_quote_uuid IS NULL
+      AND o.order_status = 'COMPLETED'
+)
+SELECT confirmation_number,
+       CAST(sum(CASE WHEN pricing_strategy_code = 'FIXED' THEN unitprice
+                     WHEN pricing_strategy_code = 'HOURLY' THEN unitprice * billable_duration END) AS DECIMAL(38,4)) AS executed_revenue
+FROM npl
+WHERE confirmation_number NOT IN (
+    SELECT o.confirmation_number
+    FROM order_product op
+    JOIN move_order o ON o.order_sfid = op.order_sfid
+    JOIN product_catalog p ON p.product_code = op.product_code
+    WHERE o.confirmation_number ILIKE '%ord%'
+      AND op.order_product_status NOT ILIKE '%removed%'
+      AND p.family NOT IN ('Reduction')
+      AND op.package_quote_uuid IS NOT NULL)
+GROUP BY 1
+)
+SELECT executed.confirmation_number,
+       CAST(sum(coalesce(executed.executed_revenue, 0) + coalesce(legacy_executed.executed_revenue, 0)) AS DECIMAL(38,4)) AS executed_revenue
+FROM executed
+FULL JOIN legacy_executed ON legacy_executed.confirmation_number = executed.confirmation_number
+GROUP BY 1
+),
+wp AS (
+SELECT o.confirmation_number, CAST(sum(t.amount) AS DECIMAL(38,2)) AS pro_payment_total
+FROM move_order o
+JOIN order_product op ON op.order_sfid = o.order_sfid
+JOIN job_slot js ON js.order_product_sfid = op.order_product_sfid
+JOIN payment_txn t ON t.job_slot_sfid = js.job_slot_sfid
+WHERE t.processed_ts IS NOT NULL
+GROUP BY 1
+)
+SELECT coalesce(er.confirmation_number, wp.confirmation_number) AS confirmation_number,
+       er.executed_revenue, wp.pro_payment_total,
+       CAST(coalesce(er.executed_revenue, 0) - coalesce(wp.pro_payment_total, 0) AS DECIMAL(38,4)) AS margin
+FROM (SELECT * FROM er WHERE confirmation_number IS NOT NULL) er
+FULL JOIN (SELECT * FROM wp WHERE confirmation_number IS NOT NULL) wp
+  ON wp.confirmation_number = er.confirmation_number

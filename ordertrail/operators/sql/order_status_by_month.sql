@@ -1,0 +1,11 @@
+-- Current-state orders per creation month and status.
+WITH cur AS (
+SELECT order_sfid, confirmation_number, order_code, order_status, is_guaranteed, long_distance,
+       affiliated_partner_sfid, affiliated_partner_code, account_sfid, account_uuid,
+       cancellation_reason, cancellation_type, created_ts, system_updated_ts
+FROM (SELECT *, row_number() OVER (PARTITION BY order_sfid ORDER BY system_updated_ts DESC) AS rn FROM move_order)
+WHERE rn = 1
+)
+SELECT CAST(date_trunc('month', created_ts) AS DATE) AS created_month, order_status,
+       CAST(count(*) AS BIGINT) AS orders
+FROM cur GROUP BY 1, 2

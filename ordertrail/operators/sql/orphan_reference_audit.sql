@@ -1,0 +1,52 @@
+-- Raw rows whose reference finds no parent row.
+SELECT 'order_product' AS child_table, 'order_sfid' AS child_column, 'move_order' AS parent_table, 'order_sfid' AS parent_column,
+       CAST((SELECT count(*) FROM order_product WHERE order_sfid IS NOT NULL) AS BIGINT) AS referencing_rows,
+       CAST((SELECT count(*) FROM order_product c WHERE c.order_sfid IS NOT NULL AND NOT EXISTS (SELECT 1 FROM move_order p WHERE p.order_sfid = c.order_sfid)) AS BIGINT) AS orphan_rows
+UNION ALL
+SELECT 'order_product' AS child_table, 'product_code' AS child_column, 'product_catalog' AS parent_table, 'product_code' AS parent_column,
+       CAST((SELECT count(*) FROM order_product WHERE product_code IS NOT NULL) AS BIGINT) AS referencing_rows,
+       CAST((SELECT count(*) FROM order_product c WHERE c.product_code IS NOT NULL AND NOT EXISTS (SELECT 1 FROM product_catalog p WHERE p.product_code = c.product_code)) AS BIGINT) AS orphan_rows
+UNION ALL
+SELECT 'order_product' AS child_table, 'start_market_code' AS child_column, 'market_area' AS parent_table, 'market_code' AS parent_column,
+       CAST((SELECT count(*) FROM order_product WHERE start_market_code IS NOT NULL) AS BIGINT) AS referencing_rows,
+       CAST((SELECT count(*) FROM order_product c WHERE c.start_market_code IS NOT NULL AND NOT EXISTS (SELECT 1 FROM market_area p WHERE p.market_code = c.start_market_code)) AS BIGINT) AS orphan_rows
+UNION ALL
+SELECT 'order_product' AS child_table, 'end_market_code' AS child_column, 'market_area' AS parent_table, 'market_code' AS parent_column,
+       CAST((SELECT count(*) FROM order_product WHERE end_market_code IS NOT NULL) AS BIGINT) AS referencing_rows,
+       CAST((SELECT count(*) FROM order_product c WHERE c.end_market_code IS NOT NULL AND NOT EXISTS (SELECT 1 FROM market_area p WHERE p.market_code = c.end_market_code)) AS BIGINT) AS orphan_rows
+UNION ALL
+SELECT 'job_slot' AS child_table, 'order_product_uuid' AS child_column, 'order_product' AS parent_table, 'order_product_uuid' AS parent_column,
+       CAST((SELECT count(*) FROM job_slot WHERE order_product_uuid IS NOT NULL) AS BIGINT) AS referencing_rows,
+       CAST((SELECT count(*) FROM job_slot c WHERE c.order_product_uuid IS NOT NULL AND NOT EXISTS (SELECT 1 FROM order_product p WHERE p.order_product_uuid = c.order_product_uuid)) AS BIGINT) AS orphan_rows
+UNION ALL
+SELECT 'job_slot' AS child_table, 'order_product_sfid' AS child_column, 'order_product' AS parent_table, 'order_product_sfid' AS parent_column,
+       CAST((SELECT count(*) FROM job_slot WHERE order_product_sfid IS NOT NULL) AS BIGINT) AS referencing_rows,
+       CAST((SELECT count(*) FROM job_slot c WHERE c.order_product_sfid IS NOT NULL AND NOT EXISTS (SELECT 1 FROM order_product p WHERE p.order_product_sfid = c.order_product_sfid)) AS BIGINT) AS orphan_rows
+UNION ALL
+SELECT 'payment_txn' AS child_table, 'order_uuid' AS child_column, 'move_order' AS parent_table, 'order_code' AS parent_column,
+       CAST((SELECT count(*) FROM payment_txn WHERE order_uuid IS NOT NULL) AS BIGINT) AS referencing_rows,
+       CAST((SELECT count(*) FROM payment_txn c WHERE c.order_uuid IS NOT NULL AND NOT EXISTS (SELECT 1 FROM move_order p WHERE p.order_code = c.order_uuid)) AS BIGINT) AS orphan_rows
+UNION ALL
+SELECT 'payment_txn' AS child_table, 'job_slot_sfid' AS child_column, 'job_slot' AS parent_table, 'job_slot_sfid' AS parent_column,
+       CAST((SELECT count(*) FROM payment_txn WHERE job_slot_sfid IS NOT NULL) AS BIGINT) AS referencing_rows,
+       CAST((SELECT count(*) FROM payment_txn c WHERE c.job_slot_sfid IS NOT NULL AND NOT EXISTS (SELECT 1 FROM job_slot p WHERE p.job_slot_sfid = c.job_slot_sfid)) AS BIGINT) AS orphan_rows
+UNION ALL
+SELECT 'support_case' AS child_table, 'order_sfid' AS child_column, 'move_order' AS parent_table, 'order_sfid' AS parent_column,
+       CAST((SELECT count(*) FROM support_case WHERE order_sfid IS NOT NULL) AS BIGINT) AS referencing_rows,
+       CAST((SELECT count(*) FROM support_case c WHERE c.order_sfid IS NOT NULL AND NOT EXISTS (SELECT 1 FROM move_order p WHERE p.order_sfid = c.order_sfid)) AS BIGINT) AS orphan_rows
+UNION ALL
+SELECT 'order_review' AS child_table, 'order_code' AS child_column, 'move_order' AS parent_table, 'confirmation_number' AS parent_column,
+       CAST((SELECT count(*) FROM order_review WHERE order_code IS NOT NULL) AS BIGINT) AS referencing_rows,
+       CAST((SELECT count(*) FROM order_review c WHERE c.order_code IS NOT NULL AND NOT EXISTS (SELECT 1 FROM move_order p WHERE p.confirmation_number = c.order_code)) AS BIGINT) AS orphan_rows
+UNION ALL
+SELECT 'order_product_location' AS child_table, 'order_product_sfid' AS child_column, 'order_product' AS parent_table, 'order_product_sfid' AS parent_column,
+       CAST((SELECT count(*) FROM order_product_location WHERE order_product_sfid IS NOT NULL) AS BIGINT) AS referencing_rows,
+       CAST((SELECT count(*) FROM order_product_location c WHERE c.order_product_sfid IS NOT NULL AND NOT EXISTS (SELECT 1 FROM order_product p WHERE p.order_product_sfid = c.order_product_sfid)) AS BIGINT) AS orphan_rows
+UNION ALL
+SELECT 'order_product_location' AS child_table, 'location_sfid' AS child_column, 'service_location' AS parent_table, 'location_sfid' AS parent_column,
+       CAST((SELECT count(*) FROM order_product_location WHERE location_sfid IS NOT NULL) AS BIGINT) AS referencing_rows,
+       CAST((SELECT count(*) FROM order_product_location c WHERE c.location_sfid IS NOT NULL AND NOT EXISTS (SELECT 1 FROM service_location p WHERE p.location_sfid = c.location_sfid)) AS BIGINT) AS orphan_rows
+UNION ALL
+SELECT 'move_order' AS child_table, 'affiliated_partner_sfid' AS child_column, 'partner_account' AS parent_table, 'account_sfid' AS parent_column,
+       CAST((SELECT count(*) FROM move_order WHERE affiliated_partner_sfid IS NOT NULL) AS BIGINT) AS referencing_rows,
+       CAST((SELECT count(*) FROM move_order c WHERE c.affiliated_partner_sfid IS NOT NULL AND NOT EXISTS (SELECT 1 FROM partner_account p WHERE p.account_sfid = c.affiliated_partner_sfid)) AS BIGINT) AS orphan_rows

@@ -1,0 +1,9 @@
+-- Package lines and distinct orders per package product and booking month.
+SELECT op.product_code, CAST(date_trunc('month', op.created_ts) AS DATE) AS created_month,
+       CAST(count(*) AS BIGINT) AS package_lines,
+       CAST(count(DISTINCT o.confirmation_number) AS BIGINT) AS orders
+FROM move_order o
+JOIN order_product op ON op.order_sfid = o.order_sfid
+JOIN product_catalog p ON p.product_code = op.product_code
+WHERE p.family = 'Package' AND op.order_product_status != 'REMOVED'
+GROUP BY 1, 2

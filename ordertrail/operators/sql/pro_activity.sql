@@ -1,0 +1,14 @@
+-- Per worker: slots with positive minutes, minutes worked, processed payouts.
+WITH work AS (
+    SELECT pro_sfid, CAST(count(CASE WHEN date_diff('minute', clock_in_ts, clock_out_ts) > 0 THEN 1 END) AS BIGINT) AS slots_worked,
+           CAST(sum(CASE WHEN date_diff('minute', clock_in_ts, clock_out_ts) > 0 THEN date_diff('minute', clock_in_ts, clock_out_ts) END) AS BIGINT) AS minutes_worked
+    FROM job_slot WHERE pro_sfid IS NOT NULL GROUP BY 1
+), pay AS (
+    SELECT js.pro_sfid, sum(t.amount) AS payout_total
+    FROM job_slot js JOIN payment_txn t ON t.job_slot_sfid = js.job_slot_sfid
+    WHERE js.pro_sfid IS NOT NULL AND t.processed_ts IS NOT NULL
+    GROUP BY 1
+)
+SELECT work.pro_sfid, work.slots_worked, work.minutes_worked,
+       CAST(pay.payout_total AS DECIMAL(38,2)) AS payout_total
+FROM work LEFT JOIN pay ON pay.pro_sfid = work.pro_sfid

@@ -1,0 +1,18 @@
+-- Orders with promo codes, promo count and amount per order-creation month.
+WITH pr AS (
+SELECT o.confirmation_number,
+       CAST(sum(op.unitprice) AS DECIMAL(38,2)) AS promo_amount,
+       CAST(count(*) AS BIGINT) AS number_of_promos
+FROM move_order o
+JOIN order_product op ON o.order_sfid = op.order_sfid
+WHERE op.product_code = 'PROMOCODE' AND op.order_product_status != 'REMOVED'
+GROUP BY 1
+),
+months AS (SELECT confirmation_number, CAST(date_trunc('month', min(created_ts)) AS DATE) AS created_month
+           FROM move_order WHERE confirmation_number IS NOT NULL GROUP BY 1)
+SELECT months.created_month, CAST(count(*) AS BIGINT) AS orders,
+       CAST(sum(pr.number_of_promos) AS BIGINT) AS promos,
+       CAST(sum(pr.promo_amount) AS DECIMAL(38,2)) AS promo_amount
+FROM pr LEFT JOIN months ON months.confirmation_number = pr.confirmation_number
+WHERE pr.confirmation_number IS NOT NULL
+GROUP BY 1

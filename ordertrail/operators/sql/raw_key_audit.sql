@@ -1,0 +1,48 @@
+-- Uniqueness of the columns the order job treats as keys.
+SELECT 'move_order' AS table_name, 'order_sfid' AS column_name,
+       CAST((SELECT count(*) FROM move_order) AS BIGINT) AS rows,
+       CAST((SELECT count(*) FROM move_order WHERE order_sfid IS NULL) AS BIGINT) AS nulls,
+       CAST((SELECT count(DISTINCT order_sfid) FROM move_order) AS BIGINT) AS distinct_values,
+       CAST((SELECT count(*) FROM (SELECT order_sfid FROM move_order WHERE order_sfid IS NOT NULL GROUP BY 1 HAVING count(*) > 1)) AS BIGINT) AS repeated_values
+UNION ALL
+SELECT 'move_order' AS table_name, 'confirmation_number' AS column_name,
+       CAST((SELECT count(*) FROM move_order) AS BIGINT) AS rows,
+       CAST((SELECT count(*) FROM move_order WHERE confirmation_number IS NULL) AS BIGINT) AS nulls,
+       CAST((SELECT count(DISTINCT confirmation_number) FROM move_order) AS BIGINT) AS distinct_values,
+       CAST((SELECT count(*) FROM (SELECT confirmation_number FROM move_order WHERE confirmation_number IS NOT NULL GROUP BY 1 HAVING count(*) > 1)) AS BIGINT) AS repeated_values
+UNION ALL
+SELECT 'order_product' AS table_name, 'order_product_sfid' AS column_name,
+       CAST((SELECT count(*) FROM order_product) AS BIGINT) AS rows,
+       CAST((SELECT count(*) FROM order_product WHERE order_product_sfid IS NULL) AS BIGINT) AS nulls,
+       CAST((SELECT count(DISTINCT order_product_sfid) FROM order_product) AS BIGINT) AS distinct_values,
+       CAST((SELECT count(*) FROM (SELECT order_product_sfid FROM order_product WHERE order_product_sfid IS NOT NULL GROUP BY 1 HAVING count(*) > 1)) AS BIGINT) AS repeated_values
+UNION ALL
+SELECT 'order_product' AS table_name, 'order_product_uuid' AS column_name,
+       CAST((SELECT count(*) FROM order_product) AS BIGINT) AS rows,
+       CAST((SELECT count(*) FROM order_product WHERE order_product_uuid IS NULL) AS BIGINT) AS nulls,
+       CAST((SELECT count(DISTINCT order_product_uuid) FROM order_product) AS BIGINT) AS distinct_values,
+       CAST((SELECT count(*) FROM (SELECT order_product_uuid FROM order_product WHERE order_product_uuid IS NOT NULL GROUP BY 1 HAVING count(*) > 1)) AS BIGINT) AS repeated_values
+UNION ALL
+SELECT 'product_catalog' AS table_name, 'product_code' AS column_name,
+       CAST((SELECT count(*) FROM product_catalog) AS BIGINT) AS rows,
+       CAST((SELECT count(*) FROM product_catalog WHERE product_code IS NULL) AS BIGINT) AS nulls,
+       CAST((SELECT count(DISTINCT product_code) FROM product_catalog) AS BIGINT) AS distinct_values,
+       CAST((SELECT count(*) FROM (SELECT product_code FROM product_catalog WHERE product_code IS NOT NULL GROUP BY 1 HAVING count(*) > 1)) AS BIGINT) AS repeated_values
+UNION ALL
+SELECT 'job_slot' AS table_name, 'job_slot_sfid' AS column_name,
+       CAST((SELECT count(*) FROM job_slot) AS BIGINT) AS rows,
+       CAST((SELECT count(*) FROM job_slot WHERE job_slot_sfid IS NULL) AS BIGINT) AS nulls,
+       CAST((SELECT count(DISTINCT job_slot_sfid) FROM job_slot) AS BIGINT) AS distinct_values,
+       CAST((SELECT count(*) FROM (SELECT job_slot_sfid FROM job_slot WHERE job_slot_sfid IS NOT NULL GROUP BY 1 HAVING count(*) > 1)) AS BIGINT) AS repeated_values
+UNION ALL
+SELECT 'market_area' AS table_name, 'market_code' AS column_name,
+       CAST((SELECT count(*) FROM market_area) AS BIGINT) AS rows,
+       CAST((SELECT count(*) FROM market_area WHERE market_code IS NULL) AS BIGINT) AS nulls,
+       CAST((SELECT count(DISTINCT market_code) FROM market_area) AS BIGINT) AS distinct_values,
+       CAST((SELECT count(*) FROM (SELECT market_code FROM market_area WHERE market_code IS NOT NULL GROUP BY 1 HAVING count(*) > 1)) AS BIGINT) AS repeated_values
+UNION ALL
+SELECT 'partner_account' AS table_name, 'account_sfid' AS column_name,
+       CAST((SELECT count(*) FROM partner_account) AS BIGINT) AS rows,
+       CAST((SELECT count(*) FROM partner_account WHERE account_sfid IS NULL) AS BIGINT) AS nulls,
+       CAST((SELECT count(DISTINCT account_sfid) FROM partner_account) AS BIGINT) AS distinct_values,
+       CAST((SELECT count(*) FROM (SELECT account_sfid FROM partner_account WHERE account_sfid IS NOT NULL GROUP BY 1 HAVING count(*) > 1)) AS BIGINT) AS repeated_values

@@ -1,0 +1,9 @@
+-- Kept customer payments and refunds per month of processing.
+SELECT CAST(date_trunc('month', t.processed_ts) AS DATE) AS processed_month,
+       CAST(count(*) AS BIGINT) AS payments,
+       CAST(sum(t.amount) AS DECIMAL(38,2)) AS total_amount,
+       CAST(sum(CASE WHEN t.description = 'Refund' THEN t.amount END) AS DECIMAL(38,2)) AS refund_amount,
+       CAST(count(CASE WHEN t.description = 'Refund' THEN t.amount END) AS BIGINT) AS refunds
+FROM payment_txn t JOIN move_order o ON o.order_code = t.order_uuid
+WHERE t.processed_ts IS NOT NULL AND lower(t.description) NOT LIKE '%tip%'
+GROUP BY 1

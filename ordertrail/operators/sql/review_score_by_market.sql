@@ -1,0 +1,22 @@
+-- Review volume and mean rating per start market.
+WITH om AS (
+WITH info AS (
+    SELECT o.confirmation_number, op.start_market_code, op.end_market_code,
+           row_number() OVER (PARTITION BY o.confirmation_number ORDER BY op.start_ts ASC NULLS LAST) AS start_rn,
+           row_number() OVER (PARTITION BY o.confirmation_number ORDER BY op.end_ts DESC NULLS FIRST) AS end_rn
+    FROM move_order o
+    JOIN order_product op ON op.order_sfid = o.order_sfid
+    LEFT JOIN order_product_location opl ON opl.order_product_sfid = op.order_product_sfid
+    LEFT JOIN service_location sl ON sl.location_sfid = opl.location_sfid
+)
+SELECT s.confirmation_number,
+       max(s.start_market_code) AS start_market_code,
+       max(e.end_market_code) AS end_market_code
+FROM info s JOIN info e ON e.confirmation_number = s.confirmation_number
+WHERE s.start_rn = 1 OR e.end_rn = 1
+GROUP BY 1
+)
+SELECT om.start_market_code, CAST(count(*) AS BIGINT) AS reviews,
+       CAST(count(r.rating) AS BIGINT) AS rated_reviews, CAST(avg(r.rating) AS DOUBLE) AS mean_rating
+FROM order_review r JOIN om ON om.confirmation_number = r.order_code
+GROUP BY 1

@@ -1,0 +1,34 @@
+-- Minutes from booked start to the first clock-in of an assigned slot.
+WITH bt AS (
+WITH b AS (
+    SELECT o.confirmation_number, op.created_ts,
+           min(op.start_ts) AS start_ts, max(op.end_ts) AS end_ts,
+           row_number() OVER (PARTITION BY o.confirmation_number ORDER BY op.created_ts ASC NULLS LAST) AS created_start_rn,
+           row_number() OVER (PARTITION BY o.confirmation_number ORDER BY op.created_ts DESC NULLS FIRST) AS created_end_rn
+    FROM move_order o
+    JOIN order_product op ON op.order_sfid = o.order_sfid
+    LEFT JOIN product_catalog p ON p.product_code = op.product_code
+    WHERE p.family NOT IN ('Reduction', 'Tip') AND op.start_ts IS NOT NULL
+    GROUP BY o.confirmation_number, op.created_ts
+)
+SELECT confirmation_number,
+       min(CASE WHEN created_start_rn = 1 THEN start_ts END) AS booked_start_time_at_booking,
+       max(CASE WHEN created_start_rn = 1 THEN end_ts END) AS booked_end_time_at_booking,
+       min(CASE WHEN created_end_rn = 1 THEN start_ts END) AS booked_start_time_at_move_start,
+       max(CASE WHEN created_end_rn = 1 THEN end_ts END) AS booked_end_time_at_move_start
+FROM b
+WHERE created_start_rn = 1 OR created_end_rn = 1
+GROUP BY 1
+),
+firsts AS (
+    SELECT o.confirmation_number, min(js.clock_in_ts) AS first_clock_in
+    FROM move_order o
+    JOIN order_product op ON o.order_sfid = op.order_sfid
+    JOIN job_slot js ON js.order_product_uuid = op.order_product_uuid
+    WHERE js.job_slot_status = 'Assigned' AND js.clock_in_ts IS NOT NULL
+    GROUP BY 1
+)
+SELECT bt.confirmation_number, bt.booked_start_time_at_move_start AS booked_start, firsts.first_clock_in,
+       CAST(date_diff('minute', bt.booked_start_time_at_move_start, firsts.first_clock_in) AS BIGINT) AS start_delay_minutes
+FROM bt JOIN firsts ON firsts.confirmation_number = bt.confirmation_number
+WHERE bt.confirmation_number IS NOT NULL

@@ -1,0 +1,33 @@
+-- Slots worked against workers booked, per order.
+WITH bs AS (
+SELECT o.confirmation_number,
+       CAST(sum(op.workers) AS BIGINT) AS number_of_pros_booked,
+       CAST(sum(CASE WHEN op.product_code = 'TRANSIT' THEN op.workers END) AS BIGINT) AS number_of_driver_pros_booked,
+       CAST(sum(CASE WHEN op.product_code != 'TRANSIT' THEN op.workers END) AS BIGINT) AS number_of_labor_pros_booked
+FROM move_order o
+JOIN order_product op ON op.order_sfid = o.order_sfid
+GROUP BY 1
+),
+ap AS (
+WITH jst AS (
+    SELECT o.confirmation_number, op.product_code,
+           date_diff('minute', js.clock_in_ts, js.clock_out_ts) AS minutes_worked
+    FROM move_order o
+    JOIN order_product op ON o.order_sfid = op.order_sfid
+    JOIN job_slot js ON js.order_product_uuid = op.order_product_uuid
+    WHERE js.job_slot_status IN ('Assigned', 'Unassigned', 'Cancelled')
+)
+SELECT confirmation_number,
+       CAST(count(*) AS BIGINT) AS number_of_pros_actual,
+       CAST(count(CASE WHEN product_code = 'TRANSIT' THEN 1 END) AS BIGINT) AS number_of_driver_pros_actual,
+       CAST(count(CASE WHEN product_code != 'TRANSIT' THEN 1 END) AS BIGINT) AS number_of_labor_pros_actual,
+       CAST(sum(minutes_worked) AS BIGINT) AS total_minutes_worked,
+       CAST(sum(CASE WHEN product_code = 'TRANSIT' THEN minutes_worked END) AS BIGINT) AS transit_minutes_worked
+FROM jst
+WHERE minutes_worked > 0
+GROUP BY 1
+)
+SELECT bs.confirmation_number, bs.number_of_pros_booked, ap.number_of_pros_actual,
+       CAST(ap.number_of_pros_actual - bs.number_of_pros_booked AS BIGINT) AS staffing_gap
+FROM bs LEFT JOIN ap ON ap.confirmation_number = bs.confirmation_number
+WHERE bs.confirmation_number IS NOT NULL
