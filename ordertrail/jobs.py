@@ -25,6 +25,7 @@ from ordertrail.plans import order_facts
 from ordertrail.session import run_folder
 from ordertrail.sources.loader import load_raw_tables
 from ordertrail.sources.raw import read_raw
+from ordertrail.streaming import jobs as streams
 
 
 def line_sequence(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -288,3 +289,27 @@ def approx_top_products(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def crew_components(spark: SparkSession, raw_dir: str) -> DataFrame:
     return crews.crew_components(read_raw(spark, raw_dir).job_slot)
+
+
+def payments_stream_rollup(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return streams.payments_stream_rollup(spark, raw_dir, run_folder(spark, "payments_stream"))
+
+
+def daily_payments_stream(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return streams.daily_payments_stream(spark, raw_dir, run_folder(spark, "daily_payments"))
+
+
+def slot_minutes_stream(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return streams.slot_minutes_stream(spark, raw_dir, run_folder(spark, "slot_minutes"))
+
+
+def review_stream_scores(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return streams.review_stream_scores(spark, raw_dir, run_folder(spark, "review_scores"))
+
+
+def order_change_stream(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return streams.order_change_stream(spark, raw_dir, run_folder(spark, "order_changes"))
+
+
+def line_change_stream(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return streams.line_change_stream(spark, raw_dir, run_folder(spark, "line_changes"))

@@ -1,0 +1,6 @@
+-- Kept customer payments per calendar day of processing.
+SELECT CAST(t.processed_ts AS DATE) AS processed_date, CAST(count(*) AS BIGINT) AS payments,
+       CAST(sum(t.amount) AS DECIMAL(38,2)) AS total_amount
+FROM payment_txn t JOIN move_order o ON o.order_code = t.order_uuid
+WHERE t.processed_ts IS NOT NULL AND lower(t.description) NOT LIKE '%tip%'
+GROUP BY 1

@@ -1,0 +1,54 @@
+"""Result tables that streaming jobs replace after every micro-batch.
+
+A table is a folder of versions ``v=<batch id>``, each a complete Parquet copy written with
+Spark's commit protocol (a version counts once its ``_SUCCESS`` marker exists). Micro-batch
+``n`` writes version ``n`` from the newest committed version below ``n``, so a batch replayed
+after a restart rewrites the same version from the same base: no update is lost or applied
+twice. Readers take the newest committed version.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+_PREFIX = "v="
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
+    """Committed version numbers of the table, ascending."""
+    fs, root = _fs(spark, table_dir)
+    if not fs.exists(root):
+        return []
+    versions = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(_PREFIX):
+            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if fs.exists(marker):
+                versions.append(int(name[len(_PREFIX):]))
+    return sorted(versions)
+
+
+def version_path(table_dir: str, version: int) -> str:
+    return f"{table_dir.rstrip('/')}/{_PREFIX}{version:012d}"
+
+
+def read_version(
+    spark: SparkSession, table_dir: str, schema: T.StructType, before: int | None = None
+) -> DataFrame:
+    """The newest committed version (below ``before`` if given); empty when there is none."""
+    versions = [v for v in committed_versions(spark, table_dir) if before is None or v < before]
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(version_path(table_dir, versions[-1]))
+
+
+def write_version(df: DataFrame, table_dir: str, version: int) -> None:
+    df.write.mode("overwrite").parquet(version_path(table_dir, version))
