@@ -21,7 +21,7 @@ from ordertrail.operators import (
     slots,
     snapshots,
 )
-from ordertrail.plans import order_facts
+from ordertrail.plans import order_facts, refresh
 from ordertrail.session import run_folder
 from ordertrail.sources.loader import load_raw_tables
 from ordertrail.sources.raw import read_raw
@@ -313,3 +313,9 @@ def order_change_stream(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def line_change_stream(spark: SparkSession, raw_dir: str) -> DataFrame:
     return streams.line_change_stream(spark, raw_dir, run_folder(spark, "line_changes"))
+
+
+def order_fact_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Refresh a fact table kept in a new folder under the checkpoint folder (a first refresh
+    builds it in full); later refreshes of the same folder rewrite only changed orders."""
+    return refresh.refresh_facts(read_raw(spark, raw_dir), run_folder(spark, "order_facts"))
