@@ -21,6 +21,7 @@ from ordertrail.operators import (
     slots,
     snapshots,
 )
+from ordertrail.models import orders as order_models
 from ordertrail.plans import order_facts, refresh
 from ordertrail.session import run_folder
 from ordertrail.sources.loader import load_raw_tables
@@ -319,3 +320,13 @@ def order_fact_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Refresh a fact table kept in a new folder under the checkpoint folder (a first refresh
     builds it in full); later refreshes of the same folder rewrite only changed orders."""
     return refresh.refresh_facts(read_raw(spark, raw_dir), run_folder(spark, "order_facts"))
+
+
+def rating_prediction(spark: SparkSession, raw_dir: str) -> DataFrame:
+    r = read_raw(spark, raw_dir)
+    return order_models.rating_prediction(order_facts.order_fact_table(r), r.move_order)
+
+
+def cancellation_risk(spark: SparkSession, raw_dir: str) -> DataFrame:
+    r = read_raw(spark, raw_dir)
+    return order_models.cancellation_risk(order_facts.order_fact_table(r), r.move_order)
