@@ -62,6 +62,12 @@ def ids(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return np.asarray(pc.fill_null(column, int(NULL_ID)), dtype=np.int64)
 
 
+def range_edges(keys: np.ndarray, n_ranges: int) -> np.ndarray:
+    """Where each of ``n_ranges`` equal ranges begins in sorted 64-bit ``keys``, and the end."""
+    limits = np.array([(r << 64) // n_ranges for r in range(1, n_ranges)], dtype=np.uint64)
+    return np.concatenate([[0], np.searchsorted(keys, limits), [len(keys)]]).astype(np.int64)
+
+
 def to_planes(values: np.ndarray) -> bytes:
     """The bytes of ``values`` with all first bytes before all second bytes, and so on.
 

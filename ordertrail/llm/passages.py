@@ -64,12 +64,6 @@ class _Question:
         self.group = np.empty(len(keys), dtype=np.int64)
         self.group[order] = np.cumsum(new) - 1
 
-    def edges(self, n_ranges: int) -> np.ndarray:
-        """Where each range of keys begins, and the end."""
-        limits = [(r << 64) // n_ranges for r in range(1, n_ranges)]
-        inner = np.searchsorted(self.keys, np.array(limits, dtype=np.uint64))
-        return np.concatenate([[0], inner, [len(self.keys)]]).astype(np.int64)
-
 
 def _answers(key: tuple[pa.Scalar, ...], questions: pa.Table) -> pa.Table:
     """For each window that a block asked about: does a smaller document of another block have it?"""
@@ -137,7 +131,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
 
     def ask(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         question = _Question(table, window, repeated.value, bits)
-        edges = question.edges(n_blocks)
+        edges = blocks.range_edges(question.keys, n_blocks)
         parts = np.flatnonzero(np.diff(edges))
         cut = [slice(edges[p], edges[p + 1]) for p in parts]
         return pa.table(
@@ -153,7 +147,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     def remove(key: tuple[pa.Scalar, ...], table: pa.Table, answers: pa.Table) -> pa.Table:
         question = _Question(table, window, repeated.value, bits)
         smaller = np.zeros(len(question.keys), dtype=bool)
-        edges = question.edges(n_blocks)
+        edges = blocks.range_edges(question.keys, n_blocks)
         for part, found in zip(answers["part"].to_pylist(), answers["smaller"].to_pylist(), strict=True):
             a, b = edges[part], edges[part + 1]
             smaller[a:b] = np.unpackbits(np.frombuffer(found, np.uint8), count=b - a)
