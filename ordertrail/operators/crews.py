@@ -1,21 +1,13 @@
-"""Crews: workers linked, directly or through others, by worked slots on the same line.
-
-Connected components of the worker-line graph by iterative minimum-label propagation with
-pointer jumping. Every round is a few joins and partial aggregates over the edge list, and the
-label table is checkpointed to the session's checkpoint folder every few rounds, so lineage
-stays short and a lost executor recomputes at most a few rounds.
-"""
+"""Crews: workers linked, directly or through others, by worked slots on the same line."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordertrail.session import work_dir
+from ordertrail.operators.components import connected_components
 
 WORKED_STATUSES = ("Assigned", "Completed")
-CHECKPOINT_EVERY = 1
-MAX_ROUNDS = 200
 
 
 def crew_edges(job_slot: DataFrame) -> DataFrame:
@@ -31,40 +23,10 @@ def crew_edges(job_slot: DataFrame) -> DataFrame:
     )
 
 
-def connected_labels(edges: DataFrame) -> DataFrame:
-    """(pro_sfid, label): the smallest worker id reachable from each worker."""
-    spark = edges.sparkSession
-    work_dir(spark)
-    edges = edges.checkpoint()
-    labels = edges.select("pro_sfid").distinct().withColumn("label", F.col("pro_sfid"))
-    for round_no in range(1, MAX_ROUNDS + 1):
-        line_min = edges.join(labels, "pro_sfid").groupBy("line").agg(F.min("label").alias("m"))
-        offered = edges.join(line_min, "line").groupBy("pro_sfid").agg(F.min("m").alias("m"))
-        step = labels.join(offered, "pro_sfid", "left").select(
-            "pro_sfid", F.least("label", F.coalesce("m", "label")).alias("label")
-        )
-        # Pointer jumping: adopt the label of one's label, halving chains of labels.
-        hop = step.select(F.col("pro_sfid").alias("label"), F.col("label").alias("hop"))
-        jumped = step.join(hop, "label", "left").select(
-            "pro_sfid", F.least("label", F.coalesce("hop", "label")).alias("label")
-        )
-        if round_no % CHECKPOINT_EVERY == 0:
-            jumped = jumped.checkpoint()
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), "pro_sfid")
-            .filter(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"crew labels did not settle in {MAX_ROUNDS} rounds")
-
-
 def crew_components(job_slot: DataFrame) -> DataFrame:
     """One row per worker: its crew (smallest worker id in the crew) and the crew's size."""
-    labels = connected_labels(crew_edges(job_slot))
+    members = crew_edges(job_slot).select(F.col("pro_sfid").alias("node"), F.col("line").alias("link"))
+    labels = connected_components(members).withColumnRenamed("node", "pro_sfid")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("crew_size"))
     return labels.join(sizes, "label").select(
         "pro_sfid", F.col("label").alias("crew_id"), F.col("crew_size").cast("long")
