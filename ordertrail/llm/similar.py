@@ -28,6 +28,7 @@ FREQUENCY_BITS = 20
 MAX_LENGTHENING = 4
 #: How much dearer it is to compare two documents than to read one entry of a shared shingle.
 COMPARISON_COST = 20
+SKETCHED_AT_ONCE = 1 << 22
 RUNS = 64
 GROUP_DOCUMENTS = 200
 
@@ -83,21 +84,39 @@ def _frequencies(profiles: DataFrame) -> np.ndarray:
     return np.maximum(total - 2 * int(total.mean()), 0).astype(np.uint32)
 
 
-def _prefixes(docs: DataFrame, size: int, percent: int, frequencies: np.ndarray) -> DataFrame:
+def _repeated(docs: DataFrame, size: int, bits: int) -> list[np.ndarray]:
+    """A sketch of which shingles stand in more than one set."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
+        for batch in batches:
+            for own in shingle_sets(batch.column("text"), size):
+                held.append(own)
+            if sum(map(len, held)) >= SKETCHED_AT_ONCE:
+                yield from sketch.partial_sketches(np.concatenate(held), bits)
+                held = []
+        if held:
+            yield from sketch.partial_sketches(np.concatenate(held), bits)
+
+    return sketch.merged_sketch(docs.select("text").mapInArrow(count, sketch.SCHEMA), bits)
+
+
+def _prefixes(docs: DataFrame, size: int, percent: int, frequencies: np.ndarray, bits: int) -> DataFrame:
     """The rarest shingles of every set, so many that a similar set must share some of them.
 
     ``needed`` is how many a similar set with as long a prefix shares at least.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(frequencies)
+    shared = docs.sparkSession.sparkContext.broadcast((frequencies, _repeated(docs, size, bits)))
 
     def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        often = shared.value
+        often, repeated = shared.value
         for batch in batches:
             n, needed, prefixes = [], [], []
             for own in shingle_sets(batch.column("text"), size):
                 weight = often[own >> np.uint64(64 - FREQUENCY_BITS)]
-                # Any fixed order is right. Steps of powers of two keep near ties in hash order.
-                order = np.argsort(np.ceil(np.log2(weight + 1.0)), kind="stable")
+                # Any fixed order is right. Shingles of no other set come first: they cannot be in
+                # an overlap. Steps of powers of two keep near ties in hash order.
+                order = np.argsort(np.ceil(np.log2(weight + 1.0)) + sketch.maybe_repeated(own, repeated, bits), kind="stable")
                 shortest = len(own) - -(-percent * len(own) // 100) + 1 if len(own) else 0
                 entries = np.cumsum(weight[order] + 1.0)[shortest - 1 : shortest - 1 + MAX_LENGTHENING]
                 # Documents that share k prefix shingles stand k times in the entries read.
@@ -188,7 +207,18 @@ def _links(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFr
         names = [f"{key[0].as_py()}/{key[1].as_py()}/{i}" for i in label[joined]]
         return pa.table({"node": pa.array(ids[joined]), "link": pa.array(names, pa.string())})
 
-    texts = docs.join(places, "doc_id").select("centre", "part", "doc_id", "text")
+    # Most documents are in no group; a filter of a fixed size spares them the shuffle.
+    places = blocks.stored(places, "compared")
+    rows, bits = sketch.present_keys(places, "doc_id", places.count())
+    wanted = docs.sparkSession.sparkContext.broadcast(rows)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = mixed(blocks.ids(batch.column("doc_id")).astype(np.uint64))
+            yield batch.filter(pa.array(sketch.maybe_repeated(keys, wanted.value, bits)))
+
+    chosen = docs.mapInArrow(choose, "doc_id long, text string")
+    texts = chosen.join(places, "doc_id").select("centre", "part", "doc_id", "text")
     return blocks.stored(texts.groupBy("centre", "part").applyInArrow(compare, "node long, link string"), "links")
 
 
@@ -209,7 +239,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     sets = members.filter("n > 0").groupBy(*digest).agg(F.min("doc_id").alias("node"), F.collect_set("run").alias("runs"))
     sets = blocks.stored(sets, "shingle_sets")
 
-    prefixes = blocks.stored(_prefixes(texts, shingle, percent, _frequencies(profiles)), "shingle_prefixes")
+    bits = sketch.bits_for((members.agg(F.sum("n")).head()[0] or 0) * 2)
+    prefixes = blocks.stored(_prefixes(texts, shingle, percent, _frequencies(profiles), bits), "shingle_prefixes")
     # One document stands for all with its set; of its prefix, what no other set shares is counted.
     kept = _shared_shingles(prefixes.join(sets.select(F.col("node").alias("doc_id")), "doc_id", "left_semi"))
     entries = kept.withColumn("reach", F.array_max("reaches")).filter(100 * F.col("reach") >= percent * F.col("n")).select(

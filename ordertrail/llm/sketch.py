@@ -90,3 +90,17 @@ def maybe_repeated(keys: np.ndarray, rows: list[np.ndarray], bits: int) -> np.nd
         at = cells(keys, row, bits)
         out &= (table[at >> np.uint32(3)] >> (at & np.uint32(7)).astype(np.uint8)) & np.uint8(1) > 0
     return out
+
+
+def present_keys(df: DataFrame, column: str, count: int) -> tuple[list[np.ndarray], int]:
+    """Bits for ``maybe_repeated`` that tell the integers of ``column``, ``count`` in all, from
+    nearly all others: each is counted twice."""
+    bits = bits_for(8 * count)
+
+    def twice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = np.asarray(batch.column(0), dtype=np.int64).astype(np.uint64)
+            if len(keys):
+                yield from partial_sketches(np.repeat(mixed(keys), 2), bits)
+
+    return merged_sketch(df.select(column).mapInArrow(twice, SCHEMA), bits), bits

@@ -3,21 +3,26 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pytest
 
 from corpus_pipeline import STAGES, run
-from tests.llm.corpus import sentences
+
+
+def words(seed: int, syllables: str, n: int) -> str:
+    rng = random.Random(seed)
+    return " ".join("".join(rng.choices(syllables.split(), k=rng.randint(1, 4))) for _ in range(n))
 
 
 def test_stages_take_effect_and_keep_clean_documents(spark, tmp_path):
     if not os.environ.get("TOKENIZER_DIR"):
         pytest.skip("TOKENIZER_DIR is not set")
     item = "red fox runs over seven green hills before the rain comes down"
-    clean = {i: " ".join(f"word{chr(97 + k % 26)}{chr(97 + (i * k) % 26)}" for k in range(i, i + 60)) for i in range(10, 40)}
-    base = sentences(1, 100).replace("w", "xy")
-    texts = clean | {50: clean[10] + "\n", 51: base, 52: base + " more", 53: f"{sentences(2, 30)} {item}", 54: "1234 !!", 55: None}
-    rows = [(i, t, "aa" if t and "word" in t else "bb", "s", len(t or "")) for i, t in texts.items()]
+    clean = {i: words(i, "ka lo mi tu re", 60) for i in range(10, 40)}
+    base = words(1, "sch ein ung erk ach", 100)
+    texts = clean | {50: clean[10] + "\n", 51: base, 52: base + " more", 53: f"{words(2, 'sch ein ung erk ach', 30)} {item}", 54: "1234 !!", 55: None}
+    rows = [(i, t, "aa" if i < 51 else "bb", "s", len(t or "")) for i, t in texts.items()]
     spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([("q", item)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     assert len(STAGES) == 5
