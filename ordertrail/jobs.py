@@ -6,6 +6,8 @@ operator. The returned DataFrame is lazy; write or collect it to run the job.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ordertrail.operators import (
@@ -179,8 +181,12 @@ def line_snapshot_latest(spark: SparkSession, raw_dir: str) -> DataFrame:
     return snapshots.line_snapshot_latest(read_raw(spark, raw_dir).order_product)
 
 
-def order_fact_build(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return order_facts.order_fact_table(read_raw(spark, raw_dir))
+def order_fact_build(
+    spark: SparkSession, raw_dir: str, table_dir: str | None = None, run_ts: dt.datetime | None = None
+) -> DataFrame:
+    """Build the fact table, replace the one in ``table_dir`` and return it; ``run_ts`` (default:
+    now) stamps every row. Without ``table_dir`` a new folder under the checkpoint folder is used."""
+    return refresh.replace_facts(read_raw(spark, raw_dir), table_dir or run_folder(spark, "order_facts"), run_ts)
 
 
 def order_fact_corrected(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -258,11 +264,11 @@ def pro_activity(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def raw_key_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return audits.raw_key_audit(read_raw(spark, raw_dir, broadcast_dimensions=False))
+    return audits.raw_key_audit(read_raw(spark, raw_dir))
 
 
 def orphan_reference_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return audits.orphan_reference_audit(read_raw(spark, raw_dir, broadcast_dimensions=False))
+    return audits.orphan_reference_audit(read_raw(spark, raw_dir))
 
 
 def raw_table_load(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -316,10 +322,12 @@ def line_change_stream(spark: SparkSession, raw_dir: str) -> DataFrame:
     return streams.line_change_stream(spark, raw_dir, run_folder(spark, "line_changes"))
 
 
-def order_fact_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Refresh a fact table kept in a new folder under the checkpoint folder (a first refresh
-    builds it in full); later refreshes of the same folder rewrite only changed orders."""
-    return refresh.refresh_facts(read_raw(spark, raw_dir), run_folder(spark, "order_facts"))
+def order_fact_refresh(
+    spark: SparkSession, raw_dir: str, table_dir: str | None = None, run_ts: dt.datetime | None = None
+) -> DataFrame:
+    """Refresh the fact table in ``table_dir``: the first time builds it in full, later ones rewrite
+    only changed orders. Without ``table_dir`` a new folder under the checkpoint folder is used."""
+    return refresh.refresh_facts(read_raw(spark, raw_dir), table_dir or run_folder(spark, "order_facts"), run_ts)
 
 
 def rating_prediction(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -51,9 +51,9 @@ FEATURES = (*NUMERIC, "start_delay_minutes", "booked_hours", "lead_days", "has_p
             "guaranteed", "long_distance", "has_package")
 
 
-def _prepare() -> list:
+def _prepare(columns: tuple[str, ...]) -> list:
     """A missing measure means none of it (no promos, no damage, no payouts): 0."""
-    return [VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep")]
+    return [VectorAssembler(inputCols=list(columns), outputCol="features", handleInvalid="keep")]
 
 
 def _filled(features: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ def rating_model(features: DataFrame):
     """Linear regression of the mean review rating on order features (rated orders only)."""
     rated = features.filter(F.col("order_review_score").isNotNull())
     regression = LinearRegression(labelCol="order_review_score", featuresCol="features", regParam=0.1)
-    return Pipeline(stages=[*_prepare(), regression]).fit(rated)
+    return Pipeline(stages=[*_prepare(FEATURES), regression]).fit(rated)
 
 
 def rating_prediction(facts: DataFrame, move_order: DataFrame) -> DataFrame:
@@ -80,21 +80,26 @@ def rating_prediction(facts: DataFrame, move_order: DataFrame) -> DataFrame:
     return scored.select(CN, "order_review_score", predicted.alias("predicted_rating"))
 
 
+#: What is known while an order is open; revenue, work and payouts come with its completion.
+KNOWN_EARLY = ("booked_revenue_at_booking", "booked_revenue_at_move_start", "number_of_pros_booked",
+               "promo_amount", "booked_hours", "lead_days", "has_partner", "guaranteed", "long_distance", "has_package")
 OPEN_STATUSES = ("BOOKED", "IN_PROGRESS", "DRAFT")
 
 
 def cancellation_risk(facts: DataFrame, move_order: DataFrame) -> DataFrame:
-    """Probability that each open order ends cancelled, learned from finished orders."""
-    features = _filled(order_features(facts))
+    """Probability that each open order ends cancelled, learned from finished orders.
+
+    An order without lines has no facts yet; its missing measures count as 0.
+    """
     status = order_snapshot_latest(move_order).filter(F.col(CN).isNotNull()).groupBy(CN).agg(
         F.max("order_status").alias("order_status")
     )
-    rows = features.join(status, CN, "inner")
+    rows = _filled(status.join(order_features(facts), CN, "left"))
     finished = rows.filter(F.col("order_status").isin("COMPLETED", "CANCELLED")).withColumn(
         "label", (F.col("order_status") == "CANCELLED").cast("double")
     )
     classifier = LogisticRegression(labelCol="label", featuresCol="features", regParam=0.05)
-    model = Pipeline(stages=[*_prepare(), classifier]).fit(finished)
+    model = Pipeline(stages=[*_prepare(KNOWN_EARLY), classifier]).fit(finished)
     open_orders = rows.filter(F.col("order_status").isin(*OPEN_STATUSES))
     scored = model.transform(open_orders)
     return scored.select(

@@ -7,13 +7,12 @@ actual times unless it was cancelled (the runner-up is not promoted).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertrail.functions import minutes_between
 from ordertrail.operators.lines import CN, order_lines
 from ordertrail.operators.rollups import TRANSIT
-from ordertrail.operators.sequence import number_rows
 
 KEPT_SLOT_STATUSES = ("Assigned", "Unassigned", "Cancelled")
 CANCELLED = "Cancelled"
@@ -44,15 +43,9 @@ def slot_pairs(move_order: DataFrame, order_product: DataFrame, job_slot: DataFr
 def slot_times(move_order: DataFrame, order_product: DataFrame, job_slot: DataFrame) -> DataFrame:
     """Slots of order lines with clock times, minutes and rank by required qualification."""
     pairs = slot_pairs(move_order, order_product, job_slot)
-    ranked = number_rows(
-        pairs,
-        ["order_product_sfid"],
-        [
-            F.desc_nulls_first("minimum_qualification_level"),
-            *[F.asc_nulls_first(c) for c in _SLOT_TIEBREAK],
-        ],
-        "rn",
-    )
+    # A line has a handful of slots, so a plain window per line is enough.
+    order = [F.desc_nulls_first("minimum_qualification_level"), *[F.asc_nulls_first(c) for c in _SLOT_TIEBREAK]]
+    ranked = pairs.withColumn("rn", F.row_number().over(Window.partitionBy("order_product_sfid").orderBy(*order)))
     return ranked.select(
         CN, "rn", "clock_in_ts", "clock_out_ts", "product_code", "job_slot_status", "minutes_worked"
     )

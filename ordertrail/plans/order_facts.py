@@ -160,28 +160,10 @@ def payment_measures(raw: RawTables) -> DataFrame:
     )
 
 
-def left_join_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """``left LEFT JOIN right USING (key)`` where ``right`` may hold many rows for a hot key.
-
-    Written as an inner join (adaptive execution can split a skewed partition on either side
-    of an inner join) plus the left rows without a match (anti join against the distinct keys).
-    """
-    matched = left.join(right, key, "inner")
-    keys = right.select(key).distinct()
-    unmatched = left.join(keys, key, "left_anti")
-    for c in right.columns:
-        if c != key:
-            unmatched = unmatched.withColumn(c, F.lit(None).cast(right.schema[c].dataType))
-    return matched.unionByName(unmatched)
-
-
-def run_timestamp(run_ts: dt.datetime | None, move_order: DataFrame) -> Column:
-    """The stamp of this run: ``run_ts`` if given, else the latest order update seen.
-
-    Defaulting to the data's as-of time makes a rebuild of unchanged data reproducible.
-    """
+def run_timestamp(run_ts: dt.datetime | None) -> Column:
+    """The stamp of this run: ``run_ts`` if given, else the present time in UTC."""
     if run_ts is None:
-        run_ts = move_order.agg(F.max("system_updated_ts")).first()[0]
+        run_ts = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     return F.lit(run_ts).cast("timestamp_ntz")
 
 
@@ -221,7 +203,7 @@ def order_fact_table(
     pkg = packages.select(
         CN, F.col("product_code").alias("package_code"), F.col("name").alias("package_name")
     )
-    facts = left_join_many(facts, pkg, CN) if not corrected else facts.join(pkg, CN, "left")
+    facts = facts.join(pkg, CN, "left")
     facts = with_market_names(facts, raw.market_area)
     partners = raw.partner_account.select(
         F.col("account_sfid").alias("affiliated_partner_sfid"),
@@ -230,7 +212,7 @@ def order_fact_table(
     facts = facts.join(partners, "affiliated_partner_sfid", "left")
 
     masked = is_masked_legacy(F.col(CN))
-    stamp = run_timestamp(run_ts, mo)
+    stamp = run_timestamp(run_ts)
     out = facts.select(
         CN,
         "order_code",
@@ -288,9 +270,5 @@ def order_fact_table(
         F.col("system_updated_ts").alias("modified_at_ts"),
         stamp.alias("etl_updated_ts"),
     )
-    return out.orderBy(CN)
-
-
-def write_fact_table(facts: DataFrame, path: str) -> None:
-    """Write the fact table to ``path``, replacing the previous one; rows stay sorted."""
-    facts.write.mode("overwrite").parquet(path)
+    # One order has a tenth of all rows; the further keys let several tasks sort and write it.
+    return out.orderBy(CN, "order_sfid", "modified_at_ts", "package_code")

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ordertrail.operators.lines import CN
 from ordertrail.plans.order_facts import order_fact_table
+from ordertrail.session import work_dir
 from ordertrail.sources.raw import RawTables
 from ordertrail.sources.schemas import DIMENSION_TABLES
 
@@ -31,7 +32,8 @@ _MARKER = "_COMMITTED"
 
 
 def _hash(df: DataFrame) -> F.Column:
-    return F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(20,0)")
+    """A hash of a whole row. It skips NULLs, so each column's NULL flag is hashed as well."""
+    return F.xxhash64(*[x for c in df.columns for x in (F.col(c), F.col(c).isNull())]).cast("decimal(20,0)")
 
 
 def _partial(df: DataFrame, key: str) -> DataFrame:
@@ -97,22 +99,33 @@ def restrict_to(raw: RawTables, cns: DataFrame) -> RawTables:
     line_sfids = lines.select("order_product_sfid").distinct()
     slots = _slots_of(raw.job_slot, uuids, line_sfids)
     slot_ids = slots.select("job_slot_sfid").distinct()
-    by_code = raw.payment_txn.join(codes.withColumn("c", F.lit(True)), "order_uuid", "left")
-    by_slot = by_code.join(slot_ids.withColumn("j", F.lit(True)), "job_slot_sfid", "left")
-    txns = by_slot.filter(F.col("c") | F.col("j")).select(*raw.payment_txn.columns)
+    txns = _matching_either(raw.payment_txn, codes, slot_ids)
     cases = raw.support_case.join(sfids, "order_sfid", "left_semi")
     reviews = raw.order_review.join(cns.withColumnRenamed(CN, "order_code"), "order_code", "left_semi")
-    return raw.replace(
-        move_order=orders, order_product=lines, job_slot=slots, payment_txn=txns,
-        support_case=cases, order_review=reviews,
-    )
+    chosen = {
+        "move_order": orders, "order_product": lines, "job_slot": slots, "payment_txn": txns,
+        "support_case": cases, "order_review": reviews,
+    }
+    # The fact plan reads each table several times; it must not repeat these joins.
+    return raw.replace(**{name: df.checkpoint() for name, df in chosen.items()})
 
 
 def _slots_of(job_slot: DataFrame, uuids: DataFrame, line_sfids: DataFrame) -> DataFrame:
     """Slots reachable from the lines by uuid or by sfid, each slot row once."""
-    by_uuid = job_slot.join(uuids.withColumn("u", F.lit(True)), "order_product_uuid", "left")
-    by_both = by_uuid.join(line_sfids.withColumn("s", F.lit(True)), "order_product_sfid", "left")
-    return by_both.filter(F.col("u") | F.col("s")).select(*job_slot.columns)
+    return _matching_either(job_slot, uuids, line_sfids)
+
+
+def _matching_either(df: DataFrame, first: DataFrame, second: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose key is in ``first`` or else in ``second``, each row once.
+
+    Many rows have a NULL in one of the keys; those are set apart, since a join would gather them.
+    """
+    (a,), (b,) = first.columns, second.columns
+    by_first = df.filter(F.col(a).isNotNull()).join(first, a, "left_semi")
+    others = df.filter(F.col(a).isNotNull()).join(first.dropna(), a, "left_anti")
+    others = others.unionByName(df.filter(F.col(a).isNull()))
+    by_second = others.filter(F.col(b).isNotNull()).join(second, b, "left_semi")
+    return by_first.select(*df.columns).unionByName(by_second.select(*df.columns))
 
 
 def _fs(spark: SparkSession, path: str):
@@ -147,43 +160,56 @@ def read_facts(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(f"{_version_dir(table_dir, version)}/facts")
 
 
+def _commit(spark: SparkSession, target: str) -> None:
+    fs, marker = _fs(spark, f"{target}/{_MARKER}")
+    fs.create(marker, True).close()
+
+
+def _store_inputs(raw: RawTables, target: str) -> tuple[DataFrame, str]:
+    """Write what the raw tables look like now and return it."""
+    spark = raw.spark
+    fingerprints(raw).write.mode("overwrite").parquet(f"{target}/fingerprints")
+    dims = dimension_fingerprint(raw)
+    spark.createDataFrame([(dims,)], "value string").coalesce(1).write.mode("overwrite").text(f"{target}/dimensions")
+    return spark.read.parquet(f"{target}/fingerprints"), dims
+
+
+def replace_facts(raw: RawTables, table_dir: str, run_ts: dt.datetime | None = None) -> DataFrame:
+    """Build the whole fact table and replace the one under ``table_dir``; return it.
+
+    Readers see the previous version until the new one is complete.
+    """
+    target = _version_dir(table_dir, (committed_version(raw.spark, table_dir) or 0) + 1)
+    order_fact_table(raw, run_ts=run_ts).write.mode("overwrite").parquet(f"{target}/facts")
+    _commit(raw.spark, target)
+    return read_facts(raw.spark, table_dir)
+
+
 def refresh_facts(raw: RawTables, table_dir: str, run_ts: dt.datetime | None = None) -> DataFrame:
-    """Bring the fact table under ``table_dir`` up to date with ``raw``; return it."""
+    """Bring the fact table under ``table_dir`` up to date with ``raw``; return it.
+
+    Nothing is written to the table when no input has changed. A table that was last replaced as
+    a whole is built once more, since it has no fingerprints to compare with.
+    """
     spark = raw.spark
+    work_dir(spark)
     previous = committed_version(spark, table_dir)
     target = _version_dir(table_dir, (previous or 0) + 1)
-    if run_ts is None:
-        run_ts = raw.move_order.agg(F.max("system_updated_ts")).first()[0]
-    current_fp = fingerprints(raw)
-    dims = dimension_fingerprint(raw)
-
-    if previous is None:
+    current_fp, dims = _store_inputs(raw, target)
+    old_dir = _version_dir(table_dir, previous or 0)
+    if previous is None or not _fs(spark, old_dir)[0].exists(_fs(spark, f"{old_dir}/fingerprints")[1]):
+        facts = order_fact_table(raw, run_ts=run_ts)
+    elif spark.read.text(f"{old_dir}/dimensions").first()[0] != dims:
         facts = order_fact_table(raw, run_ts=run_ts)
     else:
-        old_dir = _version_dir(table_dir, previous)
-        old_facts = spark.read.parquet(f"{old_dir}/facts")
         old_fp = spark.read.parquet(f"{old_dir}/fingerprints")
-        old_dims = spark.read.text(f"{old_dir}/dimensions").first()[0]
-        if old_dims != dims:
-            affected = current_fp.select(CN).unionByName(old_fp.select(CN)).distinct()
-        else:
-            joined = current_fp.alias("c").join(old_fp.alias("o"), CN, "full")
-            changed = (
-                F.col("c.rows").isNull()
-                | F.col("o.rows").isNull()
-                | (F.col("c.rows") != F.col("o.rows"))
-                | (F.col("c.hash") != F.col("o.hash"))
-            )
-            affected = joined.filter(changed).select(CN)
+        joined = current_fp.alias("c").join(old_fp.alias("o"), CN, "full")
+        same = F.col("c.rows").eqNullSafe(F.col("o.rows")) & F.col("c.hash").eqNullSafe(F.col("o.hash"))
+        affected = joined.filter(~same).select(CN).checkpoint()
+        if affected.isEmpty():
+            return read_facts(spark, table_dir)
         rebuilt = order_fact_table(restrict_to(raw, affected), run_ts=run_ts)
-        kept = old_facts.join(affected, CN, "left_anti")
-        facts = kept.unionByName(rebuilt)
-
+        facts = spark.read.parquet(f"{old_dir}/facts").join(affected, CN, "left_anti").unionByName(rebuilt)
     facts.write.mode("overwrite").parquet(f"{target}/facts")
-    current_fp.write.mode("overwrite").parquet(f"{target}/fingerprints")
-    spark.createDataFrame([(dims,)], "value string").coalesce(1).write.mode("overwrite").text(
-        f"{target}/dimensions"
-    )
-    fs, marker = _fs(spark, f"{target}/{_MARKER}")
-    fs.create(marker, True).close()
+    _commit(spark, target)
     return read_facts(spark, table_dir)

@@ -46,7 +46,7 @@ class LoadResult:
 def checked(source: DataFrame, schema: T.StructType) -> DataFrame:
     """Source rows with typed columns and a ``_reject`` reason (NULL when accepted)."""
     declared = schema.fieldNames()
-    if source.columns != declared:
+    if set(source.columns) != set(declared):
         missing = sorted(set(declared) - set(source.columns))
         extra = sorted(set(source.columns) - set(declared))
         raise SchemaMismatch(f"missing columns {missing}, extra columns {extra}")
@@ -56,7 +56,9 @@ def checked(source: DataFrame, schema: T.StructType) -> DataFrame:
         original = F.col(field.name)
         value = original.try_cast(field.dataType)
         typed.append(value.alias(field.name))
-        bad.append(F.when(original.isNotNull() & value.isNull(), F.lit(field.name)))
+        # A cast that cannot be undone has lost part of the value.
+        back = value.try_cast(source.schema[field.name].dataType)
+        bad.append(F.when(original.isNotNull() & ~back.eqNullSafe(original), F.lit(field.name)))
     first = schema.fields[0].name
     bad_columns = F.concat_ws(",", *bad)
     reason = (

@@ -3,17 +3,13 @@
 A raw directory holds one Parquet dataset per table, named ``<table>.parquet``. Reads are lazy:
 nothing is scanned until an operator's result is written or collected, so Catalyst pushes the
 filters and column selections of every operator down into these scans.
-
-The three fixed-size tables (catalog, markets, partners) are broadcast, but only after their row
-count has been checked against a limit; a table above it is left to a shuffle join.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ordertrail.sources.schemas import DIMENSION_ROW_LIMIT, DIMENSION_TABLES, RAW_SCHEMAS
+from ordertrail.sources.schemas import RAW_SCHEMAS
 
 
 def table_path(raw_dir: str, name: str) -> str:
@@ -26,19 +22,10 @@ def read_table(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(raw_dir, name))
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows, else leave it as is.
-
-    The count of a Parquet scan is answered from file footers, so the check is cheap.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 class RawTables:
     """The eleven raw tables of one data set, read on first use.
 
-    Attribute access (``raw.move_order``) returns the table's DataFrame. Dimension tables are
-    broadcast after a size check when ``broadcast_dimensions`` is set. ``replace`` swaps tables,
+    Attribute access (``raw.move_order``) returns the table's DataFrame. ``replace`` swaps tables,
     for instance to run the same operators over a streaming micro-batch or a changed subset.
     """
 
@@ -46,12 +33,10 @@ class RawTables:
         self,
         spark: SparkSession,
         raw_dir: str | None,
-        broadcast_dimensions: bool = True,
         tables: dict[str, DataFrame] | None = None,
     ) -> None:
         self._spark = spark
         self._raw_dir = raw_dir
-        self._broadcast = broadcast_dimensions
         self._tables: dict[str, DataFrame] = dict(tables or {})
 
     @property
@@ -64,10 +49,7 @@ class RawTables:
         if name not in self._tables:
             if self._raw_dir is None:
                 raise KeyError(f"raw table {name!r} was not supplied")
-            df = read_table(self._spark, self._raw_dir, name)
-            if self._broadcast and name in DIMENSION_TABLES:
-                df = sized_broadcast(df)
-            self._tables[name] = df
+            self._tables[name] = read_table(self._spark, self._raw_dir, name)
         return self._tables[name]
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -79,9 +61,9 @@ class RawTables:
         """A copy with some tables swapped; the others are still read from the same place."""
         merged = dict(self._tables)
         merged.update(tables)
-        return RawTables(self._spark, self._raw_dir, self._broadcast, merged)
+        return RawTables(self._spark, self._raw_dir, merged)
 
 
-def read_raw(spark: SparkSession, raw_dir: str, broadcast_dimensions: bool = True) -> RawTables:
+def read_raw(spark: SparkSession, raw_dir: str) -> RawTables:
     """The raw tables under ``raw_dir``; each is read when an operator first asks for it."""
-    return RawTables(spark, raw_dir, broadcast_dimensions)
+    return RawTables(spark, raw_dir)

@@ -144,6 +144,4 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
 }
 
 # Tables of fixed size that do not grow with the business: catalog, markets and partners.
-# They may be broadcast once their row count is checked against DIMENSION_ROW_LIMIT.
 DIMENSION_TABLES = ("product_catalog", "market_area", "partner_account")
-DIMENSION_ROW_LIMIT = 1_000_000

@@ -109,4 +109,4 @@ def raw_tables(spark: SparkSession, **rows: list[dict]) -> RawTables:
     for name, schema in RAW_SCHEMAS.items():
         data = [tuple(r.get(f) for f in schema.fieldNames()) for r in rows.get(name, [])]
         frames[name] = spark.createDataFrame(data, schema)
-    return RawTables(spark, None, broadcast_dimensions=False, tables=frames)
+    return RawTables(spark, None, tables=frames)

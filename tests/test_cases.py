@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from decimal import Decimal
 
 import pytest
@@ -315,15 +317,16 @@ def test_orders_without_qualifying_lines_are_dropped(spark):
 @pytest.mark.parametrize("partitions", ["1", "3", "16"])
 def test_fact_table_independent_of_partitioning(spark, tiny, partitions):
     from ordertrail import jobs
-    from tests.oracle import bag
+    from tests.rows import bag
 
-    base = bag(tuple(r) for r in jobs.order_fact_build(spark, tiny).collect())
+    stamp = dt.datetime(2020, 6, 1)
+    base = bag(jobs.order_fact_build(spark, tiny, run_ts=stamp).collect())
+    lines = bag(jobs.line_sequence(spark, tiny).drop("end_rn").collect())
     old = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", partitions)
     try:
-        assert bag(tuple(r) for r in jobs.order_fact_build(spark, tiny).collect()) == base
-        assert bag(tuple(r) for r in jobs.line_sequence(spark, tiny).drop("end_rn").collect()) == bag(
-            tuple(r) for r in jobs.line_sequence(spark, tiny).drop("end_rn").collect()
-        )
+        facts = jobs.order_fact_build(spark, tiny, run_ts=stamp)
+        assert bag(facts.collect()) == base and {r[-1] for r in facts.collect()} == {stamp}
+        assert bag(jobs.line_sequence(spark, tiny).drop("end_rn").collect()) == lines
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from ordertrail import jobs
-from ordertrail.models.orders import FEATURES, _filled, order_features, rating_model
+from ordertrail.models.orders import FEATURES, KNOWN_EARLY, OPEN_STATUSES, _filled, order_features, rating_model
+from ordertrail.operators.snapshots import order_snapshot_latest
 from ordertrail.plans.order_facts import order_fact_table
 from ordertrail.sources.raw import read_raw
 
@@ -27,6 +28,15 @@ def test_rating_model_beats_constant_on_held_out(spark, sf001):
     assert len(FEATURES) > 10
 
 
+def test_cancellation_risk_uses_nothing_from_after_the_outcome(spark, tiny):
+    late = {"executed_revenue", "total_minutes_worked", "pro_payment_total", "damage_amount", "start_delay_minutes"}
+    assert not late & set(KNOWN_EARLY)
+    raw = read_raw(spark, tiny)
+    open_orders = order_snapshot_latest(raw.move_order).filter(F.col("order_status").isin(*OPEN_STATUSES))
+    scored = jobs.cancellation_risk(spark, tiny).select("confirmation_number")
+    assert open_orders.select("confirmation_number").dropna().distinct().subtract(scored).count() == 0
+
+
 def test_scores_are_well_formed(spark, tiny):
     preds = jobs.rating_prediction(spark, tiny)
     bounds = preds.agg(F.min("predicted_rating"), F.max("predicted_rating"), F.count("*")).first()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ordertrail.plans.order_facts import order_fact_table
 from ordertrail.plans.refresh import committed_version, refresh_facts
 from ordertrail.sources.raw import read_raw
-from tests.oracle import bag
+from tests.rows import bag
 
 RUN_1 = dt.datetime(2021, 1, 1)
 RUN_2 = dt.datetime(2021, 1, 2)
@@ -50,6 +50,20 @@ def test_interrupted_refresh_leaves_no_trace(spark, tiny):
     # A refresh that stopped after writing facts but before committing.
     order_fact_table(raw, RUN_2).write.parquet(f"{table}/v=00000002/facts")
     assert committed_version(spark, table) == 1
-    again = refresh_facts(raw, table, RUN_2)
+    changed = raw.replace(order_review=raw.order_review.filter("rating > 3"))
+    again = refresh_facts(changed, table, RUN_2)
     assert committed_version(spark, table) == 2
-    assert rows(again) == rows(order_fact_table(raw, RUN_2))
+    assert rows(again) == rows(order_fact_table(changed, RUN_2))
+    refresh_facts(changed, table, RUN_2)
+    assert committed_version(spark, table) == 2  # nothing had changed
+
+
+def test_refresh_follows_moved_deleted_and_renamed_values(spark, tiny, tmp_path):
+    raw, stamp = read_raw(spark, tiny), dt.datetime(2020, 6, 1)
+    refresh_facts(raw, f"{tmp_path}/t", stamp)
+    lines = raw.order_product
+    moved = lines.withColumns({"end_market_code": F.col("start_market_code"), "start_market_code": F.lit(None).cast("string")})
+    some = raw.move_order.filter("abs(hash(order_sfid)) % 5 > 0")
+    renamed = raw.market_area.withColumn("name", F.upper("name"))
+    for changed in (raw.replace(order_product=moved), raw.replace(move_order=some), raw.replace(market_area=renamed)):
+        assert bag(refresh_facts(changed, f"{tmp_path}/t", stamp).collect()) == bag(order_fact_table(changed, stamp).collect())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ordertrail import jobs
 from ordertrail.sources.raw import read_table, table_path
 from ordertrail.streaming import jobs as streams
-from tests.oracle import bag
+from tests.rows import bag
 
 
 def feed_folder(spark, raw_dir: str, streamed: str, parts: int):
