@@ -243,18 +243,14 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     prefixes = blocks.stored(_prefixes(texts, shingle, percent, _frequencies(profiles), bits), "shingle_prefixes")
     # One document stands for all with its set; of its prefix, what no other set shares is counted.
     kept = _shared_shingles(prefixes.join(sets.select(F.col("node").alias("doc_id")), "doc_id", "left_semi"))
-    entries = kept.withColumn("reach", F.array_max("reaches")).filter(100 * F.col("reach") >= percent * F.col("n")).select(
-        "doc_id", "n", "reach", "needed", F.inline(F.arrays_zip(F.col("prefix").alias("shingle"), F.col("reaches").alias("here")))
-    )
-    entries = blocks.stored(entries, "shingle_entries")
-
-    def enough(reach: Column, n: Column) -> Column:
-        """Could two sets with ``n`` shingles in all have ``reach`` in common and be similar?"""
-        return (100 + percent) * reach >= percent * n
+    kept = blocks.stored(kept.filter(F.size("prefix") > 0), "shared_prefixes")
 
     def may_link(a: str, b: str) -> Column:
-        return enough(F.least(f"{a}.reach", f"{b}.reach"), F.col(f"{a}.n") + F.col(f"{b}.n"))
+        """Could two sets be similar if at most ``reach`` of their shingles are in common?"""
+        return (100 + percent) * F.least(f"{a}.reach", f"{b}.reach") >= percent * (F.col(f"{a}.n") + F.col(f"{b}.n"))
 
+    entries = kept.select("doc_id", "n", F.array_max("reaches").alias("reach"), F.explode("prefix").alias("shingle"))
+    entries = entries.filter(100 * F.col("reach") >= percent * F.col("n"))
     centres = entries.groupBy("shingle").agg(
         F.max(F.struct((F.col("reach") - F.col("n")).alias("whole"), "doc_id", "reach", "n")).alias("c"), F.count(F.lit(1)).alias("size")
     ).filter("size > 1").select("shingle", "c.doc_id", "c.reach", "c.n")
@@ -263,8 +259,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     links = _links(texts, blocks.stored(pairs, "centre_pairs"), shingle, percent)
     labels = connected_components(links)
 
-    labelled = entries.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
-    labelled = blocks.stored(labelled, "labelled_entries")
+    labelled = kept.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
+    # Two similar sets meet at the first shingle they share, where enough of both is still to come;
+    # where less is left, they have met before or are not similar.
+    labelled = labelled.select(
+        "doc_id", "n", "label", F.inline(F.arrays_zip(F.col("prefix").alias("shingle"), F.col("reaches").alias("reach")))
+    ).filter(100 * F.col("reach") >= percent * F.col("n"))
     largest = labelled.groupBy("shingle", "label").agg(F.count(F.lit(1)).alias("size")).groupBy("shingle").agg(
         F.max_by("label", "size").alias("largest"), F.count(F.lit(1)).alias("labels")
     ).filter("labels > 1").drop("labels")
@@ -275,13 +275,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
         & ((F.col("b.label") == F.col("a.largest")) | (F.col("a.doc_id") < F.col("b.doc_id")))
         & may_link("a", "b")
     )
-    left = apart.groupBy(
-        F.least("a.doc_id", "b.doc_id").alias("centre"), F.greatest("a.doc_id", "b.doc_id").alias("other")
-    ).agg(
-        F.count(F.lit(1)).alias("common"), F.min(F.least("a.needed", "b.needed")).alias("needed"),
-        F.max(F.least("a.here", "b.here")).alias("here"), F.max(F.col("a.n") + F.col("b.n")).alias("n"),
-    )
-    left = left.filter((F.col("common") >= F.col("needed")) & enough(F.col("here"), F.col("n")))
+    left = apart.select(F.least("a.doc_id", "b.doc_id").alias("centre"), F.greatest("a.doc_id", "b.doc_id").alias("other")).distinct()
+    for side in ("centre", "other"):
+        left = left.join(kept.select(F.col("doc_id").alias(side), F.struct("needed", "prefix").alias(f"of_{side}")), side)
+    common = F.size(F.array_intersect("of_centre.prefix", "of_other.prefix"))
+    left = left.filter(common >= F.least("of_centre.needed", "of_other.needed"))
     left = blocks.stored(left.select("centre", "other"), "pairs_apart")
     if not left.isEmpty():
         labels = connected_components(links.unionByName(_links(texts, left, shingle, percent)))
