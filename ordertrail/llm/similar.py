@@ -168,11 +168,12 @@ def _shared_shingles(prefixes: DataFrame) -> DataFrame:
     return prefixes.mapInArrow(keep, "doc_id long, n long, needed int, prefix array<long>, reaches array<long>")
 
 
-def _links(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
+def _links(docs: DataFrame, pairs: DataFrame, size: int, percent: int, name: str) -> DataFrame:
     """Compare the documents of ``pairs`` (``centre``, ``other``) and return ``node`` and ``link``.
 
     A centre with many others is copied to several groups of a bounded size. Within a group all
-    documents are compared, and those found connected get a common link.
+    documents are compared, and those found connected get a common link. A document can be a
+    centre in several calls; ``name`` keeps the links of one call apart from those of others.
     """
     sizes = pairs.groupBy("centre").agg(F.count(F.lit(1)).alias("others"))
     part = F.pmod(F.xxhash64("other"), F.ceil(F.col("others") / GROUP_DOCUMENTS))
@@ -204,7 +205,7 @@ def _links(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFr
             label = np.minimum(label, lower)
         ids = blocks.ids(table["doc_id"])
         joined = np.flatnonzero(np.bincount(label, minlength=len(sets))[label] > 1)
-        names = [f"{key[0].as_py()}/{key[1].as_py()}/{i}" for i in label[joined]]
+        names = [f"{name}/{key[0].as_py()}/{key[1].as_py()}/{i}" for i in label[joined]]
         return pa.table({"node": pa.array(ids[joined]), "link": pa.array(names, pa.string())})
 
     # Most documents are in no group; a filter of a fixed size spares them the shuffle.
@@ -256,7 +257,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     ).filter("size > 1").select("shingle", "c.doc_id", "c.reach", "c.n")
     offered = entries.alias("a").join(centres.alias("b"), "shingle").filter((F.col("a.doc_id") != F.col("b.doc_id")) & may_link("a", "b"))
     pairs = offered.select(F.col("b.doc_id").alias("centre"), F.col("a.doc_id").alias("other")).distinct()
-    links = _links(texts, blocks.stored(pairs, "centre_pairs"), shingle, percent)
+    links = _links(texts, blocks.stored(pairs, "centre_pairs"), shingle, percent, "first")
     labels = connected_components(links)
 
     labelled = kept.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
@@ -282,7 +283,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     left = left.filter(common >= F.least("of_centre.needed", "of_other.needed"))
     left = blocks.stored(left.select("centre", "other"), "pairs_apart")
     if not left.isEmpty():
-        labels = connected_components(links.unionByName(_links(texts, left, shingle, percent)))
+        labels = connected_components(links.unionByName(_links(texts, left, shingle, percent, "apart")))
 
     found = sets.join(labels, "node", "left").select(
         *digest, F.explode("runs").alias("run"), F.coalesce("label", "node").alias("component_id")

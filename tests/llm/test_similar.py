@@ -46,6 +46,16 @@ def test_matches_comparison_of_all_pairs(spark, monkeypatch, size, percent):
     assert sorted(map(tuple, got)) == expected(texts, size, percent)
 
 
+def test_passages_shared_without_copies_do_not_join_groups(spark):
+    rng, texts = random.Random(3), []
+    for family in range(50):
+        passages = [" ".join(f"f{family}p{p}w{w}" for w in range(rng.randint(4, 12))) for p in range(9)]
+        for _ in range(10):
+            texts.append((len(texts), " ".join(passages[p] for p in sorted(rng.sample(range(9), rng.randint(3, 6))))))
+    got = similar.near_duplicates(documents(spark, texts), 2, 60).collect()
+    assert sorted(map(tuple, got)) == expected(texts, 2, 60)
+
+
 def test_empty_table_and_missing_ids(spark):
     assert similar.near_duplicates(documents(spark, [])).count() == 0
     got = similar.near_duplicates(documents(spark, [(None, "a b c"), (4, "a b c"), (None, "q")])).collect()
