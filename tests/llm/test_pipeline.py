@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import os
 import random
+from collections import Counter
 
 import pytest
 
@@ -29,3 +31,22 @@ def test_stages_take_effect_and_keep_clean_documents(spark, tmp_path):
     packed = {r.doc_id for r in run(spark, str(tmp_path)).collect()}
     kept_copy = {10, 50} & packed
     assert len(kept_copy) == 1 and packed - {10, 50} == set(clean) - {10} | {51}
+
+
+def test_null_and_repeated_ids_lose_only_copies(spark, tmp_path, monkeypatch):
+    # Made up for the test: a vocabulary of single bytes.
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    letters = [chr(b) for b in printable] + [chr(256 + i) for i in range(256 - len(printable))]
+    (tmp_path / "byte_bpe_50k.json").write_text(json.dumps({"model": {"vocab": {c: i for i, c in enumerate(letters)}}}))
+    monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
+    item = "red fox runs over seven green hills before the rain comes down"
+    text = [words(i, "ka lo mi tu re", 60) for i in range(40)]
+    texts = [(i, text[i]) for i in range(20)] + [(None, text[i]) for i in (20, 21, 22, 22)]
+    texts += [(60, text[23])] * 3 + [(61, text[24]), (61, text[25]), (62, text[26]), (62, f"{text[27]} {item}")]
+    texts += [(None, f"{text[28]} {item}"), (None, text[29]), (None, text[29] + " ka")]
+    other = [(100 + i, words(i, "sch ein ung erk ach", 60)) for i in range(5)]
+    rows = [(i, t, lang, "s", len(t)) for lang, own in (("aa", texts), ("bb", other)) for i, t in own]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([("q", item)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    packed = Counter(r.doc_id for r in run(spark, str(tmp_path)).filter("piece = 0").collect())
+    assert packed == Counter([*range(20), *range(100, 105), None, None, None, None, 60, 61, 61, 62])
