@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import product
 
 import ahocorasick
 import pyarrow as pa
@@ -25,7 +26,9 @@ _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz01234567
 _IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_VALUE = re.compile(r"\s{0,3}[:=]\s{0,3}[\"']?(?P<value>[A-Za-z0-9+/_.=-]{8,})")
+_ANNOUNCED = re.compile(r"([ _-](?i:number|no\.?|nr\.?|id|key|code))?\s{0,3}[:=]\s{0,3}[\"']?")
+_VALUE = re.compile(r"[A-Za-z0-9+/_.=-]{8,}")
+_IBAN = re.compile(r"[A-Za-z]{2}[0-9]{2}( ?[A-Za-z0-9]{4}){2,7}( ?[A-Za-z0-9]{1,3})?(?![A-Za-z0-9])")
 _LOGIN = re.compile(r"[^\s/@:]+:[^\s/@]+(?=@)")
 _DIGITS = frozenset("0123456789")
 _NOT_DIGIT = re.compile(r"[^0-9]")
@@ -40,8 +43,8 @@ def _automaton() -> ahocorasick.Automaton:
     for digit in _DIGITS:
         out.add_word(digit, "0")
     for cue in CUES:
-        for form in (cue, cue.capitalize(), cue.upper()):
-            out.add_word(form, "cue")
+        for form in product(*({c, c.upper()} for c in cue)):
+            out.add_word("".join(form), "cue")
     out.make_automaton()
     return out
 
@@ -51,6 +54,19 @@ def _luhn(digits: str) -> bool:
     return total % 10 == 0
 
 
+def _iban_end(text: str, start: int) -> int:
+    """Where the IBAN at ``start`` ends, written in groups or not; ``start`` if there is none."""
+    match = _IBAN.match(text, start)
+    end = match.end() if match else start
+    while end > start:
+        value = text[start:end].replace(" ", "")
+        if 15 <= len(value) <= 34 and int("".join(str(int(c, 36)) for c in value[4:] + value[:4])) % 97 == 1:
+            return end
+        # The last group may be a word that follows the number.
+        end = max(text.rfind(" ", start, end), start)
+    return start
+
+
 def find_spans(text: str, automaton: ahocorasick.Automaton) -> list[Span]:
     """(start, kind, end) of every find, sorted; finds of one kind do not overlap."""
     found: list[Span] = []
@@ -84,8 +100,12 @@ def find_spans(text: str, automaton: ahocorasick.Automaton) -> list[Span]:
             if last >= done[3] and (match := _PHONE.match(text, last)):
                 take(3, last, match.end(), 10 <= len(_NOT_DIGIT.sub("", match[0])) <= 15)
         elif anchor == "cue":
-            if last >= done[4] and (match := _VALUE.match(text, last + 1)):
-                take(4, match.start("value"), match.end(), any(c in _DIGITS for c in match["value"]))
+            if last >= done[4] and (announced := _ANNOUNCED.match(text, last + 1)):
+                start = announced.end()
+                if (end := _iban_end(text, start)) > start:
+                    take(4, start, end, True)
+                elif match := _VALUE.match(text, start):
+                    take(4, start, match.end(), any(c in _DIGITS for c in match[0]))
         elif last >= done[5] and (match := _LOGIN.match(text, last + 1)):
             take(5, match.start(), match.end(), True)
     return sorted(found)
@@ -95,7 +115,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``spans``, an array of (kind, start, end) in code points, one row per row.
 
     Kinds: e-mail addresses, IPv4 addresses, card numbers that pass the Luhn check, international
-    phone numbers, ``account`` values after words like "token =", and ``login`` parts of URLs.
+    phone numbers, ``account`` values after words like "token =" or "Account number:", and ``login`` parts of URLs.
     Spans are sorted by start, then kind. A null or empty text has none. Other columns are
     ignored; repeated rows give equal results; an empty table gives an empty table.
     """

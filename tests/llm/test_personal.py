@@ -40,6 +40,23 @@ def test_random_texts_match_the_patterns():
         assert got == expected(text), text
 
 
+def test_announced_values():
+    # Numbers and keys are made up for the test or are published examples.
+    values = {
+        "IBAN: DE89 3704 0044 0532 0130 00 BIC": "DE89 3704 0044 0532 0130 00",
+        "Iban: BE68 5390 0754 7034 is mine": "BE68 5390 0754 7034",
+        "iban=GB82WEST12345698765432.": "GB82WEST12345698765432",
+        "account number: 12345678": "12345678",
+        "API key: ab12cd34ef": "ab12cd34ef",
+        "IBAN: DE88 3704 0044 0532 0130 00": None,
+        "account numbers: 12345678": None,
+    }
+    automaton = _automaton()
+    for text, value in values.items():
+        got = [text[a:b] for a, k, b in find_spans(text, automaton) if KINDS[k] == "account"]
+        assert got == ([value] if value else []), text
+
+
 def test_identifiers_and_odd_rows(spark):
     texts = {
         1: 'mail a@b.example token = "0b96a8c8d79c4a5085c9", ssh://bob:pw1@host/x',
