@@ -105,5 +105,5 @@ def test_edits_hold_the_repaired_turns(spark):
 
 def test_empty_table_and_faults(spark):
     assert repair_summaries(spark.createDataFrame([], SCHEMA)).count() == 0
-    assert fault_of(" ", False) == "truncated"
+    assert fault_of("\u00a0", False) == "truncated"
     assert fault_of("Done. \n", True) == "duplicate"
