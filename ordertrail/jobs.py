@@ -16,12 +16,15 @@ from ordertrail.operators import (
     audits,
     crews,
     markets,
+    omissions,
     payments,
     reports,
+    retention,
     revenue,
     schedule,
     slots,
     snapshots,
+    workers,
 )
 from ordertrail.models import orders as order_models
 from ordertrail.plans import order_facts, refresh
@@ -338,3 +341,21 @@ def rating_prediction(spark: SparkSession, raw_dir: str) -> DataFrame:
 def cancellation_risk(spark: SparkSession, raw_dir: str) -> DataFrame:
     r = read_raw(spark, raw_dir)
     return order_models.cancellation_risk(order_facts.order_fact_table(r), r.move_order)
+
+
+def order_fact_omissions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    r = read_raw(spark, raw_dir)
+    return omissions.order_fact_omissions(r.move_order, r.order_product, r.product_catalog, r.payment_txn)
+
+
+def worker_timesheets(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return workers.worker_timesheets(read_raw(spark, raw_dir).job_slot)
+
+
+def payout_rate_check(spark: SparkSession, raw_dir: str) -> DataFrame:
+    r = read_raw(spark, raw_dir)
+    return workers.payout_rate_check(r.job_slot, r.order_product, r.payment_txn, r.pay_rate)
+
+
+def customer_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return retention.customer_retention(read_raw(spark, raw_dir).move_order)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordertrail.sources.schemas import RAW_SCHEMAS
+from ordertrail.sources.schemas import SCHEMAS
 
 
 def table_path(raw_dir: str, name: str) -> str:
@@ -19,11 +19,11 @@ def table_path(raw_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
     """One raw table, read with its declared schema."""
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(raw_dir, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(raw_dir, name))
 
 
 class RawTables:
-    """The eleven raw tables of one data set, read on first use.
+    """The raw tables of one data set, read on first use.
 
     Attribute access (``raw.move_order``) returns the table's DataFrame. ``replace`` swaps tables,
     for instance to run the same operators over a streaming micro-batch or a changed subset.
@@ -44,7 +44,7 @@ class RawTables:
         return self._spark
 
     def table(self, name: str) -> DataFrame:
-        if name not in RAW_SCHEMAS:
+        if name not in SCHEMAS:
             raise KeyError(f"unknown raw table {name!r}")
         if name not in self._tables:
             if self._raw_dir is None:
@@ -53,7 +53,7 @@ class RawTables:
         return self._tables[name]
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name not in RAW_SCHEMAS:
+        if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)
         return self.table(name)
 

@@ -1,4 +1,4 @@
-"""Declared schemas of the eleven raw tables.
+"""Declared schemas of the eleven raw tables behind the order facts, and of the agreed pay rates.
 
 Ids are text, money is DECIMAL(18,2), durations are DECIMAL(9,2) hours and timestamps carry no
 zone (TIMESTAMP_NTZ), so minute arithmetic never depends on the session time zone.
@@ -129,6 +129,15 @@ PARTNER_ACCOUNT = _schema(
     ("created_ts", _TS),
 )
 
+PAY_RATE = _schema(
+    ("market_code", _S),
+    ("qualification_level", _I),
+    ("hourly_rate", MONEY),
+    ("valid_from", _TS),
+    ("valid_to", _TS),
+    ("created_ts", _TS),
+)
+
 RAW_SCHEMAS: dict[str, T.StructType] = {
     "move_order": MOVE_ORDER,
     "order_product": ORDER_PRODUCT,
@@ -143,5 +152,8 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     "partner_account": PARTNER_ACCOUNT,
 }
 
+#: Every table that can be read by name.
+SCHEMAS = {**RAW_SCHEMAS, "pay_rate": PAY_RATE}
+
 # Tables of fixed size that do not grow with the business: catalog, markets and partners.
 DIMENSION_TABLES = ("product_catalog", "market_area", "partner_account")

@@ -12,7 +12,7 @@ from decimal import Decimal
 from pyspark.sql import SparkSession
 
 from ordertrail.sources.raw import RawTables
-from ordertrail.sources.schemas import RAW_SCHEMAS
+from ordertrail.sources.schemas import SCHEMAS
 
 T0 = dt.datetime(2020, 1, 1, 9, 0)
 _ids = itertools.count(1)
@@ -106,7 +106,7 @@ def raw_tables(spark: SparkSession, **rows: list[dict]) -> RawTables:
         [dict(market_code=m, name=f"{m} market", created_ts=T0) for m in ("ATL", "SEA", "BOS")],
     )
     frames = {}
-    for name, schema in RAW_SCHEMAS.items():
+    for name, schema in SCHEMAS.items():
         data = [tuple(r.get(f) for f in schema.fieldNames()) for r in rows.get(name, [])]
         frames[name] = spark.createDataFrame(data, schema)
     return RawTables(spark, None, tables=frames)
