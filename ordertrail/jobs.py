@@ -176,12 +176,17 @@ def order_reviews(spark: SparkSession, raw_dir: str) -> DataFrame:
     return adjustments.order_reviews(read_raw(spark, raw_dir).order_review)
 
 
-def order_snapshot_latest(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return snapshots.order_snapshot_latest(read_raw(spark, raw_dir).move_order)
+def order_snapshot_latest(spark: SparkSession, raw_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Merge the order versions into the snapshot table in ``table_dir`` and return it. Without
+    ``table_dir`` a new folder under the checkpoint folder is used."""
+    versions = read_raw(spark, raw_dir).move_order
+    return snapshots.keep_snapshot(versions, "order_sfid", table_dir or run_folder(spark, "order_snapshot"))
 
 
-def line_snapshot_latest(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return snapshots.line_snapshot_latest(read_raw(spark, raw_dir).order_product)
+def line_snapshot_latest(spark: SparkSession, raw_dir: str, table_dir: str | None = None) -> DataFrame:
+    """As ``order_snapshot_latest``, for order lines."""
+    versions = read_raw(spark, raw_dir).order_product
+    return snapshots.keep_snapshot(versions, "order_product_sfid", table_dir or run_folder(spark, "line_snapshot"))
 
 
 def order_fact_build(
@@ -301,28 +306,34 @@ def crew_components(spark: SparkSession, raw_dir: str) -> DataFrame:
     return crews.crew_components(read_raw(spark, raw_dir).job_slot)
 
 
-def payments_stream_rollup(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return streams.payments_stream_rollup(spark, raw_dir, run_folder(spark, "payments_stream"))
+def payments_stream_rollup(spark: SparkSession, raw_dir: str, work: str | None = None) -> DataFrame:
+    """With the same folder ``work`` a later run resumes where this one stopped."""
+    return streams.payments_stream_rollup(spark, raw_dir, work or run_folder(spark, "payments_stream"))
 
 
-def daily_payments_stream(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return streams.daily_payments_stream(spark, raw_dir, run_folder(spark, "daily_payments"))
+def daily_payments_stream(spark: SparkSession, raw_dir: str, work: str | None = None) -> DataFrame:
+    """With the same folder ``work`` a later run resumes where this one stopped."""
+    return streams.daily_payments_stream(spark, raw_dir, work or run_folder(spark, "daily_payments"))
 
 
-def slot_minutes_stream(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return streams.slot_minutes_stream(spark, raw_dir, run_folder(spark, "slot_minutes"))
+def slot_minutes_stream(spark: SparkSession, raw_dir: str, work: str | None = None) -> DataFrame:
+    """With the same folder ``work`` a later run resumes where this one stopped."""
+    return streams.slot_minutes_stream(spark, raw_dir, work or run_folder(spark, "slot_minutes"))
 
 
-def review_stream_scores(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return streams.review_stream_scores(spark, raw_dir, run_folder(spark, "review_scores"))
+def review_stream_scores(spark: SparkSession, raw_dir: str, work: str | None = None) -> DataFrame:
+    """With the same folder ``work`` a later run resumes where this one stopped."""
+    return streams.review_stream_scores(spark, raw_dir, work or run_folder(spark, "review_scores"))
 
 
-def order_change_stream(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return streams.order_change_stream(spark, raw_dir, run_folder(spark, "order_changes"))
+def order_change_stream(spark: SparkSession, raw_dir: str, work: str | None = None) -> DataFrame:
+    """With the same folder ``work`` a later run resumes where this one stopped."""
+    return streams.order_change_stream(spark, raw_dir, work or run_folder(spark, "order_changes"))
 
 
-def line_change_stream(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return streams.line_change_stream(spark, raw_dir, run_folder(spark, "line_changes"))
+def line_change_stream(spark: SparkSession, raw_dir: str, work: str | None = None) -> DataFrame:
+    """With the same folder ``work`` a later run resumes where this one stopped."""
+    return streams.line_change_stream(spark, raw_dir, work or run_folder(spark, "line_changes"))
 
 
 def order_fact_refresh(

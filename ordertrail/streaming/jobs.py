@@ -86,7 +86,7 @@ def payments_stream_rollup(spark: SparkSession, raw_dir: str, work: str, files_p
         F.sum(F.when(desc != REFUND, amount)).alias("total_amount_without_refunds"),
         F.min(F.when(desc == DEPOSIT, F.col("processed_ts"))).alias("deposit_ts"),
     )
-    run_upserts(typed(rollup, PAYMENTS), PAYMENTS, replace_keys([CN]), table, checkpoint)
+    run_upserts(typed(rollup, PAYMENTS), PAYMENTS, [CN], replace_keys([CN]), table, checkpoint)
     return result(spark, table, PAYMENTS)
 
 
@@ -104,7 +104,7 @@ def daily_payments_stream(spark: SparkSession, raw_dir: str, work: str, files_pe
         .groupBy(F.to_date("processed_ts").alias("processed_date"))
         .agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").cast(MONEY).alias("total_amount"))
     )
-    run_upserts(typed(daily, DAILY), DAILY, replace_keys(["processed_date"]), table, checkpoint)
+    run_upserts(typed(daily, DAILY), DAILY, ["processed_date"], replace_keys(["processed_date"]), table, checkpoint)
     return result(spark, table, DAILY)
 
 
@@ -130,7 +130,7 @@ def slot_minutes_stream(spark: SparkSession, raw_dir: str, work: str, files_per_
         F.sum("minutes_worked").alias("total_minutes_worked"),
         F.sum(F.when(code == TRANSIT, F.col("minutes_worked"))).alias("transit_minutes_worked"),
     )
-    run_upserts(typed(rollup, STAFFING), STAFFING, replace_keys([CN]), table, checkpoint)
+    run_upserts(typed(rollup, STAFFING), STAFFING, [CN], replace_keys([CN]), table, checkpoint)
     return result(spark, table, STAFFING)
 
 
@@ -142,7 +142,7 @@ def review_stream_scores(spark: SparkSession, raw_dir: str, work: str, files_per
         F.avg("rating").alias("order_review_score"),
         F.count(F.lit(1)).alias("number_of_order_reviews"),
     )
-    run_upserts(typed(rollup, REVIEWS), REVIEWS, replace_keys([CN]), table, checkpoint)
+    run_upserts(typed(rollup, REVIEWS), REVIEWS, [CN], replace_keys([CN]), table, checkpoint)
     return result(spark, table, REVIEWS)
 
 
@@ -150,7 +150,7 @@ def order_change_stream(spark: SparkSession, raw_dir: str, work: str, files_per_
     """Current-state orders maintained from the order-version feed."""
     table, checkpoint = _paths(work)
     versions = raw_stream(spark, raw_dir, "move_order", files_per_batch)
-    run_upserts(versions, MOVE_ORDER, newest_version("order_sfid"), table, checkpoint, "append")
+    run_upserts(versions, MOVE_ORDER, ["order_sfid"], newest_version("order_sfid"), table, checkpoint, "append")
     return result(spark, table, MOVE_ORDER)
 
 
@@ -158,5 +158,5 @@ def line_change_stream(spark: SparkSession, raw_dir: str, work: str, files_per_b
     """Current-state order lines maintained from the line-version feed."""
     table, checkpoint = _paths(work)
     versions = raw_stream(spark, raw_dir, "order_product", files_per_batch)
-    run_upserts(versions, ORDER_PRODUCT, newest_version("order_product_sfid"), table, checkpoint, "append")
+    run_upserts(versions, ORDER_PRODUCT, ["order_product_sfid"], newest_version("order_product_sfid"), table, checkpoint, "append")
     return result(spark, table, ORDER_PRODUCT)

@@ -10,7 +10,7 @@ Two kinds of merge:
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +19,7 @@ from pyspark.sql import types as T
 from ordertrail.operators.snapshots import merge_snapshot
 from ordertrail.sources.raw import table_path
 from ordertrail.sources.schemas import RAW_SCHEMAS
-from ordertrail.streaming.tables import read_version, write_version
-
-Merge = Callable[[DataFrame, DataFrame], DataFrame]
+from ordertrail.streaming.buckets import Merge, merge_buckets, read_buckets
 
 
 def raw_stream(spark: SparkSession, raw_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -57,13 +55,14 @@ def newest_version(key: str) -> Merge:
 def run_upserts(
     updates: DataFrame,
     schema: T.StructType,
+    keys: Sequence[str],
     merge: Merge,
     table_dir: str,
     checkpoint_dir: str,
     output_mode: str = "update",
     once: bool = True,
 ):
-    """Start the stream; each micro-batch merges into the table as a new version.
+    """Start the stream; each micro-batch merges into the buckets of the table that it touches.
 
     With ``once`` the stream processes everything available and stops (``availableNow``);
     otherwise it keeps running and the caller owns the returned query.
@@ -71,9 +70,7 @@ def run_upserts(
     columns = schema.fieldNames()
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        current = read_version(spark, table_dir, schema, before=batch_id)
-        write_version(merge(current, batch.select(*columns)), table_dir, batch_id)
+        merge_buckets(batch.select(*columns), table_dir, schema, keys, merge, batch_id)
 
     writer = (
         updates.writeStream.outputMode(output_mode)
@@ -89,7 +86,7 @@ def run_upserts(
 
 def result(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
     """The current result table."""
-    return read_version(spark, table_dir, schema)
+    return read_buckets(spark, table_dir, schema)
 
 
 def typed(df: DataFrame, schema: T.StructType) -> DataFrame:
