@@ -31,6 +31,7 @@ from ordertrail.plans import order_facts, refresh
 from ordertrail.session import run_folder
 from ordertrail.sources.loader import load_raw_tables
 from ordertrail.sources.raw import read_raw
+from ordertrail.streaming import facts as fact_streams
 from ordertrail.streaming import jobs as streams
 
 
@@ -370,3 +371,8 @@ def payout_rate_check(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def customer_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
     return retention.customer_retention(read_raw(spark, raw_dir).move_order)
+
+
+def order_fact_stream_refresh(spark: SparkSession, raw_dir: str, work: str | None = None) -> DataFrame:
+    """Carry files that arrived since the last run with the folder ``work`` into the fact table there."""
+    return fact_streams.order_fact_stream_refresh(spark, raw_dir, work or run_folder(spark, "fact_stream"))

@@ -170,7 +170,15 @@ def run_timestamp(run_ts: dt.datetime | None) -> Column:
 def order_fact_table(
     raw: RawTables, run_ts: dt.datetime | None = None, corrected: bool = False
 ) -> DataFrame:
-    """Assemble the fact table; ``corrected`` switches to the corrected operators."""
+    """The fact table sorted by confirmation number; ``corrected`` switches to the corrected operators."""
+    # One order has a tenth of all rows; the further keys let several tasks sort it.
+    return order_fact_rows(raw, run_ts, corrected).orderBy(CN, "order_sfid", "modified_at_ts", "package_code")
+
+
+def order_fact_rows(
+    raw: RawTables, run_ts: dt.datetime | None = None, corrected: bool = False
+) -> DataFrame:
+    """The rows of the fact table in no particular order."""
     mo, op, pc = raw.move_order, raw.order_product, raw.product_catalog
     base = mo.filter(F.col(CN).isNotNull())
 
@@ -213,7 +221,7 @@ def order_fact_table(
 
     masked = is_masked_legacy(F.col(CN))
     stamp = run_timestamp(run_ts)
-    out = facts.select(
+    return facts.select(
         CN,
         "order_code",
         "order_sfid",
@@ -270,5 +278,3 @@ def order_fact_table(
         F.col("system_updated_ts").alias("modified_at_ts"),
         stamp.alias("etl_updated_ts"),
     )
-    # One order has a tenth of all rows; the further keys let several tasks sort and write it.
-    return out.orderBy(CN, "order_sfid", "modified_at_ts", "package_code")

@@ -1,34 +1,46 @@
 """Keeping the fact table current: rebuild only the orders whose inputs changed.
 
-The raw replicas carry no change feed, so a refresh detects change itself. For every
-confirmation number it computes a fingerprint: the count and the sum of 64-bit hashes of every
-raw row that can reach that number's fact rows (its order rows, their lines, the lines' slots,
-payments and payouts, damage cases and reviews). The sum does not depend on row order and
-counts repeated rows. Numbers whose fingerprint differs from the stored one, or that appear or
-disappear, are rebuilt from just the raw rows they depend on; all other fact rows are kept with
-their old stamp. A change to the catalog, markets or partners rebuilds everything.
-
-Each refresh writes version ``n + 1`` of the table folder (facts and fingerprints) and then a
-``_COMMITTED`` marker. Readers and the next refresh use the newest committed version, so a
-refresh stopped midway leaves no trace and simply runs again.
+The fact table is kept in key buckets with notes on the raw tables it was made from: each table's
+files, and for every key by which its rows refer to orders the number of rows and the sum of their
+64-bit hashes. A refresh looks for what is new since then:
+
+- a table with the same files is not read;
+- of a table that only gained files, the new files are read: their keys have changed;
+- of any other table the keys with another count or hash sum have changed.
+
+Changed keys lead to confirmation numbers (see ``ordertrail.plans.changes``). Those are rebuilt from
+just the raw rows they depend on and replace their rows in the table; other rows keep their stamp.
+A refresh that stopped midway is ignored and simply runs again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ordertrail.operators.lines import CN
-from ordertrail.plans.order_facts import order_fact_table
-from ordertrail.session import work_dir
+from ordertrail.plans.changes import REFERENCES, affected_orders, keys_of
+from ordertrail.plans.order_facts import order_fact_rows
+from ordertrail.session import run_folder
 from ordertrail.sources.raw import RawTables
-from ordertrail.sources.schemas import DIMENSION_TABLES
+from ordertrail.sources.schemas import SCHEMAS
+from ordertrail.streaming.buckets import (
+    commit,
+    committed_version,
+    file_system,
+    read_buckets,
+    read_marker,
+    touched_buckets,
+    write_buckets,
+)
 
-_PREFIX = "v="
-_MARKER = "_COMMITTED"
+PRINTS = "kind string, key string, n long, h decimal(38,0)"
 
 
 def _hash(df: DataFrame) -> F.Column:
@@ -36,78 +48,77 @@ def _hash(df: DataFrame) -> F.Column:
     return F.xxhash64(*[x for c in df.columns for x in (F.col(c), F.col(c).isNull())]).cast("decimal(20,0)")
 
 
-def _partial(df: DataFrame, key: str) -> DataFrame:
-    """Per-key count and hash sum of a table's rows (a partial aggregate, skew-safe)."""
-    return df.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.sum(_hash(df)).alias("h"))
-
+def fingerprints(rows: DataFrame, table: str) -> DataFrame:
+    """Row count and hash sum per key of a raw table; the sums of two sets of rows add up."""
+    keys = keys_of(rows.withColumn("_h", _hash(rows)), table, "_h")
+    return keys.groupBy("kind", "key").agg(F.count(F.lit(1)).alias("n"), F.sum("_h").cast("decimal(38,0)").alias("h"))
 
-def _carry(part: DataFrame, mapping: DataFrame, key: str, to: str) -> DataFrame:
-    """Move per-key fingerprints onto another key through a (key, to) mapping."""
-    return part.join(mapping, key, "inner").groupBy(to).agg(F.sum("n").alias("n"), F.sum("h").alias("h"))
 
+def files_of(raw: RawTables, table: str) -> dict[str, list[int]] | None:
+    """Size and time of each file of a table by its path; None if the table was not read from files."""
+    path = raw.source_path(table)
+    if path is None:
+        return None
+    fs, root = file_system(raw.spark, path)
+    found, listed = {}, fs.listFiles(root, True)
+    while listed.hasNext():
+        f = listed.next()
+        if f.getLen() and not f.getPath().getName().startswith(("_", ".")):
+            found[f.getPath().toString()] = [f.getLen(), f.getModificationTime()]
+    return found
 
-def fingerprints(raw: RawTables) -> DataFrame:
-    """(confirmation_number, rows, hash) over every raw row that feeds the number's fact rows."""
-    orders = raw.move_order.filter(F.col(CN).isNotNull())
-    cn_sfid = orders.select(CN, "order_sfid").distinct()
-    cn_code = orders.select(CN, F.col("order_code").alias("code")).distinct()
-    line_keys = raw.order_product.select("order_sfid", "order_product_sfid", "order_product_uuid").distinct()
 
-    parts = [_partial(orders, CN)]
-    parts.append(_carry(_partial(raw.order_product, "order_sfid"), cn_sfid, "order_sfid", CN))
-    parts.append(_carry(_partial(raw.support_case, "order_sfid"), cn_sfid, "order_sfid", CN))
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
-    slots_by_uuid = _partial(raw.job_slot, "order_product_uuid")
-    slots_by_sfid = _partial(raw.job_slot, "order_product_sfid")
-    for part, key in ((slots_by_uuid, "order_product_uuid"), (slots_by_sfid, "order_product_sfid")):
-        per_order = _carry(part, line_keys.select(key, "order_sfid").distinct(), key, "order_sfid")
-        parts.append(_carry(per_order, cn_sfid, "order_sfid", CN))
 
-    txn = raw.payment_txn
-    customer = _partial(txn.withColumnRenamed("order_uuid", "code"), "code")
-    parts.append(_carry(customer, cn_code, "code", CN))
-    payouts = _partial(txn, "job_slot_sfid")
-    slot_line = raw.job_slot.select("job_slot_sfid", "order_product_sfid").distinct()
-    per_line = _carry(payouts, slot_line, "job_slot_sfid", "order_product_sfid")
-    per_order = _carry(per_line, line_keys.select("order_product_sfid", "order_sfid").distinct(), "order_product_sfid", "order_sfid")
-    parts.append(_carry(per_order, cn_sfid, "order_sfid", CN))
+def changed_keys(raw: RawTables, table: str, note: dict | None, folder: str) -> tuple[DataFrame | None, dict]:
+    """Keys of a table that changed since ``note`` was taken (None: no key), and the new note.
 
-    reviews = _partial(raw.order_review.withColumnRenamed("order_code", CN), CN)
-    parts.append(reviews)
+    A note holds the table's files and the folders whose fingerprints add up to the table's.
+    """
+    spark, files = raw.spark, files_of(raw, table)
+    before = note["files"] if note else None
+    if note and files is not None and before == files:
+        return None, note
+    if note and files and before and before.items() <= files.items():
+        rows = spark.read.schema(SCHEMAS[table]).parquet(*sorted(set(files) - set(before)))
+        gained = _stored(fingerprints(rows, table), f"{folder}/{table}")
+        return gained.select("kind", "key"), {"files": files, "prints": [*note["prints"], f"{folder}/{table}"]}
+    current = _stored(fingerprints(raw.table(table), table), f"{folder}/{table}")
+    fresh = {"files": files, "prints": [f"{folder}/{table}"]}
+    if not note:
+        return current.select("kind", "key"), fresh
+    earlier = spark.read.schema(PRINTS).parquet(*note["prints"]).withColumns({"n": -F.col("n"), "h": -F.col("h")})
+    sums = current.unionByName(earlier).groupBy("kind", "key").agg(F.sum("n").alias("n"), F.sum("h").alias("h"))
+    return sums.filter((F.col("n") != 0) | (F.col("h") != 0)).select("kind", "key"), fresh
 
-    every = reduce(DataFrame.unionByName, [p.select(CN, "n", "h") for p in parts])
-    return every.groupBy(CN).agg(F.sum("n").alias("rows"), F.sum("h").alias("hash"))
 
+def restrict_to(raw: RawTables, cns: DataFrame) -> RawTables:
+    """The raw rows that feed the fact rows of the given confirmation numbers.
 
-def dimension_fingerprint(raw: RawTables) -> str:
-    """One value for the catalog, markets and partners together."""
-    values = []
-    for name in DIMENSION_TABLES:
-        df = raw.table(name)
-        row = df.agg(F.count(F.lit(1)), F.sum(_hash(df))).first()
-        values.append(f"{name}:{row[0]}:{row[1]}")
-    return "|".join(values)
+    Each set of rows is written before the next one is looked up by it: Spark then knows its size,
+    and the fact plan, which reads each table several times, does not repeat the lookups.
+    """
+    folder = run_folder(raw.spark, "changed_orders")
 
+    def kept(name: str, rows: DataFrame) -> DataFrame:
+        return _stored(rows, f"{folder}/{name}")
 
-def restrict_to(raw: RawTables, cns: DataFrame) -> RawTables:
-    """The raw rows that feed the fact rows of the given confirmation numbers."""
-    orders = raw.move_order.join(cns, CN, "left_semi")
+    orders = kept("move_order", raw.move_order.join(cns, CN, "left_semi"))
     sfids = orders.select("order_sfid").distinct()
+    lines = kept("order_product", raw.order_product.join(sfids, "order_sfid", "left_semi"))
+    slots = kept("job_slot", _slots_of(raw.job_slot, lines.select("order_product_uuid").distinct(), lines.select("order_product_sfid").distinct()))
     codes = orders.select(F.col("order_code").alias("order_uuid")).distinct()
-    lines = raw.order_product.join(sfids, "order_sfid", "left_semi")
-    uuids = lines.select("order_product_uuid").distinct()
-    line_sfids = lines.select("order_product_sfid").distinct()
-    slots = _slots_of(raw.job_slot, uuids, line_sfids)
-    slot_ids = slots.select("job_slot_sfid").distinct()
-    txns = _matching_either(raw.payment_txn, codes, slot_ids)
-    cases = raw.support_case.join(sfids, "order_sfid", "left_semi")
-    reviews = raw.order_review.join(cns.withColumnRenamed(CN, "order_code"), "order_code", "left_semi")
-    chosen = {
-        "move_order": orders, "order_product": lines, "job_slot": slots, "payment_txn": txns,
-        "support_case": cases, "order_review": reviews,
-    }
-    # The fact plan reads each table several times; it must not repeat these joins.
-    return raw.replace(**{name: df.checkpoint() for name, df in chosen.items()})
+    return raw.replace(
+        move_order=orders,
+        order_product=lines,
+        job_slot=slots,
+        payment_txn=kept("payment_txn", _matching_either(raw.payment_txn, codes, slots.select("job_slot_sfid").distinct())),
+        support_case=kept("support_case", raw.support_case.join(sfids, "order_sfid", "left_semi")),
+        order_review=kept("order_review", raw.order_review.join(cns.withColumnRenamed(CN, "order_code"), "order_code", "left_semi")),
+    )
 
 
 def _slots_of(job_slot: DataFrame, uuids: DataFrame, line_sfids: DataFrame) -> DataFrame:
@@ -128,88 +139,69 @@ def _matching_either(df: DataFrame, first: DataFrame, second: DataFrame) -> Data
     return by_first.select(*df.columns).unionByName(by_second.select(*df.columns))
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def committed_version(spark: SparkSession, table_dir: str) -> int | None:
-    fs, root = _fs(spark, table_dir)
-    if not fs.exists(root):
-        return None
-    found = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(_PREFIX):
-            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), _MARKER)
-            if fs.exists(marker):
-                found.append(int(name[len(_PREFIX):]))
-    return max(found) if found else None
-
-
-def _version_dir(table_dir: str, version: int) -> str:
-    return f"{table_dir.rstrip('/')}/{_PREFIX}{version:08d}"
-
-
 def read_facts(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The fact table as of the newest committed refresh."""
+    """The fact table as of the newest complete refresh, sorted by confirmation number."""
     version = committed_version(spark, table_dir)
     if version is None:
         raise FileNotFoundError(f"no committed fact table under {table_dir}")
-    return spark.read.parquet(f"{_version_dir(table_dir, version)}/facts")
+    schema = read_marker(spark, table_dir, version)["notes"]["schema"]
+    return read_buckets(spark, table_dir, _schema(schema)).orderBy(CN)
 
 
-def _commit(spark: SparkSession, target: str) -> None:
-    fs, marker = _fs(spark, f"{target}/{_MARKER}")
-    fs.create(marker, True).close()
-
-
-def _store_inputs(raw: RawTables, target: str) -> tuple[DataFrame, str]:
-    """Write what the raw tables look like now and return it."""
-    spark = raw.spark
-    fingerprints(raw).write.mode("overwrite").parquet(f"{target}/fingerprints")
-    dims = dimension_fingerprint(raw)
-    spark.createDataFrame([(dims,)], "value string").coalesce(1).write.mode("overwrite").text(f"{target}/dimensions")
-    return spark.read.parquet(f"{target}/fingerprints"), dims
+def _schema(text: str) -> T.StructType:
+    return T.StructType.fromJson(json.loads(text))
 
 
-def replace_facts(raw: RawTables, table_dir: str, run_ts: dt.datetime | None = None) -> DataFrame:
+def replace_facts(raw: RawTables, table_dir: str, run_ts: dt.datetime | None = None, inputs: dict | None = None) -> DataFrame:
     """Build the whole fact table and replace the one under ``table_dir``; return it.
 
     Readers see the previous version until the new one is complete.
     """
-    target = _version_dir(table_dir, (committed_version(raw.spark, table_dir) or 0) + 1)
-    order_fact_table(raw, run_ts=run_ts).write.mode("overwrite").parquet(f"{target}/facts")
-    _commit(raw.spark, target)
+    facts = order_fact_rows(raw, run_ts=run_ts)
+    version = (committed_version(raw.spark, table_dir) or 0) + 1
+    write_buckets(facts, table_dir, [CN], version, notes={"schema": facts.schema.json(), "inputs": inputs or {}})
     return read_facts(raw.spark, table_dir)
 
 
+def rebuild_orders(raw: RawTables, table_dir: str, orders: DataFrame, run_ts: dt.datetime | None = None, inputs: dict | None = None) -> None:
+    """Replace the fact rows of the confirmation numbers in ``orders`` by what ``raw`` gives now."""
+    spark = raw.spark
+    version = committed_version(spark, table_dir)
+    marker = read_marker(spark, table_dir, version)
+    notes = marker["notes"]
+    notes["inputs"] = inputs or notes["inputs"]
+    touched = touched_buckets(orders, table_dir, [CN])
+    if not touched:
+        commit(spark, table_dir, version + 1, marker)
+        return
+    rebuilt = order_fact_rows(restrict_to(raw, orders), run_ts=run_ts)
+    held = read_buckets(spark, table_dir, _schema(notes["schema"]), only=touched)
+    facts = held.join(orders, CN, "left_anti").select(*held.columns).unionByName(rebuilt)
+    write_buckets(facts, table_dir, [CN], version + 1, touched, notes)
+
+
 def refresh_facts(raw: RawTables, table_dir: str, run_ts: dt.datetime | None = None) -> DataFrame:
     """Bring the fact table under ``table_dir`` up to date with ``raw``; return it.
 
     Nothing is written to the table when no input has changed. A table that was last replaced as
-    a whole is built once more, since it has no fingerprints to compare with.
+    a whole is built once more, since it has no notes on its inputs.
     """
     spark = raw.spark
-    work_dir(spark)
-    previous = committed_version(spark, table_dir)
-    target = _version_dir(table_dir, (previous or 0) + 1)
-    current_fp, dims = _store_inputs(raw, target)
-    old_dir = _version_dir(table_dir, previous or 0)
-    if previous is None or not _fs(spark, old_dir)[0].exists(_fs(spark, f"{old_dir}/fingerprints")[1]):
-        facts = order_fact_table(raw, run_ts=run_ts)
-    elif spark.read.text(f"{old_dir}/dimensions").first()[0] != dims:
-        facts = order_fact_table(raw, run_ts=run_ts)
-    else:
-        old_fp = spark.read.parquet(f"{old_dir}/fingerprints")
-        joined = current_fp.alias("c").join(old_fp.alias("o"), CN, "full")
-        same = F.col("c.rows").eqNullSafe(F.col("o.rows")) & F.col("c.hash").eqNullSafe(F.col("o.hash"))
-        affected = joined.filter(~same).select(CN).checkpoint()
-        if affected.isEmpty():
-            return read_facts(spark, table_dir)
-        rebuilt = order_fact_table(restrict_to(raw, affected), run_ts=run_ts)
-        facts = spark.read.parquet(f"{old_dir}/facts").join(affected, CN, "left_anti").unionByName(rebuilt)
-    facts.write.mode("overwrite").parquet(f"{target}/facts")
-    _commit(spark, target)
+    notes = read_marker(spark, table_dir, committed_version(spark, table_dir))["notes"].get("inputs", {})
+    folder = f"{table_dir.rstrip('/')}/inputs/{uuid.uuid4().hex}"
+    found = {table: changed_keys(raw, table, notes.get(table), folder) for table in REFERENCES}
+    inputs = {table: note for table, (_, note) in found.items()}
+    if not notes:
+        return replace_facts(raw, table_dir, run_ts, inputs)
+    keys = [k for k, _ in found.values() if k is not None]
+    if keys:
+        orders = changed_orders(raw, reduce(DataFrame.union, keys))
+        if not orders.isEmpty() or any(notes[t]["files"] != inputs[t]["files"] for t in inputs):
+            rebuild_orders(raw, table_dir, orders, run_ts, inputs)
     return read_facts(spark, table_dir)
+
+
+def changed_orders(raw: RawTables, keys: DataFrame) -> DataFrame:
+    """Confirmation numbers reached by changed keys, written down as they are needed several times."""
+    folder = run_folder(raw.spark, "changed_keys")
+    return _stored(affected_orders(raw, _stored(keys.distinct(), f"{folder}/keys")), f"{folder}/orders")

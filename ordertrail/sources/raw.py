@@ -38,6 +38,7 @@ class RawTables:
         self._spark = spark
         self._raw_dir = raw_dir
         self._tables: dict[str, DataFrame] = dict(tables or {})
+        self._supplied = frozenset(self._tables)
 
     @property
     def spark(self) -> SparkSession:
@@ -59,9 +60,14 @@ class RawTables:
 
     def replace(self, **tables: DataFrame) -> RawTables:
         """A copy with some tables swapped; the others are still read from the same place."""
-        merged = dict(self._tables)
-        merged.update(tables)
-        return RawTables(self._spark, self._raw_dir, merged)
+        supplied = {name: self._tables[name] for name in self._supplied}
+        return RawTables(self._spark, self._raw_dir, supplied | tables)
+
+    def source_path(self, name: str) -> str | None:
+        """Where a table's files are, or None if the table was supplied as a DataFrame."""
+        if name in self._supplied or self._raw_dir is None:
+            return None
+        return table_path(self._raw_dir, name)
 
 
 def read_raw(spark: SparkSession, raw_dir: str) -> RawTables:

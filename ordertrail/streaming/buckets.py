@@ -16,7 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-BUCKETS = 64
+#: Buckets of a new table unless its first writer asks for another number, which then stays. A table
+#: does best with about one bucket for every 256 MB that it will hold.
+BUCKETS = 16
 _PREFIX = "v="
 _MARKER = "_COMMITTED"
 _BUCKET = "_bucket"
@@ -53,9 +55,10 @@ def committed_version(spark: SparkSession, table_dir: str, before: int | None =
 
 
 def read_marker(spark: SparkSession, table_dir: str, version: int | None) -> dict:
-    """What the marker of a version says: ``buckets`` and the writer's ``notes``."""
+    """What the marker of a version says: the ``count`` of buckets, the folder of each of the
+    ``buckets`` that has rows, and the writer's ``notes``."""
     if version is None:
-        return {"buckets": {}, "notes": {}}
+        return {"count": BUCKETS, "buckets": {}, "notes": {}}
     fs, path = file_system(spark, f"{version_dir(table_dir, version)}/{_MARKER}")
     stream = fs.open(path)
     try:
@@ -64,18 +67,18 @@ def read_marker(spark: SparkSession, table_dir: str, version: int | None) -> dic
         stream.close()
 
 
-def commit(spark: SparkSession, table_dir: str, version: int, buckets: dict[str, str], notes: dict | None = None) -> None:
+def commit(spark: SparkSession, table_dir: str, version: int, marker: dict) -> None:
     """Make a version the newest one. The marker appears under its name only when it is complete."""
     fs, path = file_system(spark, f"{version_dir(table_dir, version)}/{_MARKER}")
     _, draft = file_system(spark, f"{version_dir(table_dir, version)}/{_MARKER}-{uuid.uuid4().hex}")
     stream = fs.create(draft, False)
-    stream.writeBytes(json.dumps({"buckets": buckets, "notes": notes or {}}))
+    stream.writeBytes(json.dumps(marker))
     stream.close()
     fs.rename(draft, path)
 
 
-def bucket(keys: Sequence[str]) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).cast("int")
+def bucket(keys: Sequence[str], count: int) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(count)).cast("int")
 
 
 def read_buckets(
@@ -89,25 +92,38 @@ def read_buckets(
 
 
 def write_buckets(
-    rows: DataFrame, table_dir: str, keys: Sequence[str], version: int, replaced: Iterable[int] | None = None, notes: dict | None = None
+    rows: DataFrame,
+    table_dir: str,
+    keys: Sequence[str],
+    version: int,
+    replaced: Iterable[int] | None = None,
+    notes: dict | None = None,
+    count: int | None = None,
 ) -> None:
-    """Write ``rows`` as a new version in place of the buckets in ``replaced`` (default: of all)."""
+    """Write ``rows`` as a new version in place of the buckets in ``replaced`` (default: of all).
+
+    ``count`` sets the number of buckets when all are replaced.
+    """
     spark = rows.sparkSession
-    earlier = read_marker(spark, table_dir, committed_version(spark, table_dir, version))["buckets"]
+    earlier = read_marker(spark, table_dir, committed_version(spark, table_dir, version))
+    if replaced is not None or count is None:
+        count = earlier["count"]
     folder = f"{_PREFIX}{version:08d}/{uuid.uuid4().hex}"
     target = f"{table_dir.rstrip('/')}/{folder}"
     # A rebalanced shuffle gives each bucket few files and still splits a large one over tasks.
-    placed = rows.withColumn(_BUCKET, bucket(keys)).hint("rebalance", _BUCKET)
+    placed = rows.withColumn(_BUCKET, bucket(keys, count)).hint("rebalance", _BUCKET)
     placed.write.partitionBy(_BUCKET).parquet(target)
     gone = set() if replaced is None else {str(b) for b in replaced}
-    held = {} if replaced is None else {b: v for b, v in earlier.items() if b not in gone}
+    held = {} if replaced is None else {b: v for b, v in earlier["buckets"].items() if b not in gone}
     held |= {str(b): folder for b in _numbers(spark, target, f"{_BUCKET}=")}
-    commit(spark, table_dir, version, held, notes)
+    commit(spark, table_dir, version, {"count": count, "buckets": held, "notes": notes or {}})
 
 
-def touched_buckets(changes: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The buckets of ``changes``: at most ``BUCKETS`` numbers."""
-    return [r[0] for r in changes.select(bucket(keys)).distinct().collect()]
+def touched_buckets(changes: DataFrame, table_dir: str, keys: Sequence[str]) -> list[int]:
+    """The table's buckets that the keys of ``changes`` belong to."""
+    spark = changes.sparkSession
+    count = read_marker(spark, table_dir, committed_version(spark, table_dir))["count"]
+    return [r[0] for r in changes.select(bucket(keys, count)).distinct().collect()]
 
 
 def merge_buckets(
@@ -128,7 +144,7 @@ def merge_buckets(
         return
     changes = changes.persist()
     try:
-        touched = touched_buckets(changes, keys)
+        touched = touched_buckets(changes, table_dir, keys)
         if touched:
             current = read_buckets(spark, table_dir, schema, version, touched)
             write_buckets(merge(current, changes), table_dir, keys, version, touched)

@@ -23,7 +23,7 @@ def test_small_merges_leave_other_buckets_alone(spark, tmp_path):
     table = f"{tmp_path}/t"
     keep = {str(i): i for i in range(500)}
     schema = spark.createDataFrame([], SCHEMA).schema
-    merge_buckets(spark.createDataFrame(list(keep.items()), SCHEMA), table, schema, ["k"], replace)
+    write_buckets(spark.createDataFrame(list(keep.items()), SCHEMA), table, ["k"], 0, count=64)
     before = {p: p.stat().st_mtime_ns for p in Path(table).rglob("*.parquet")}
     merge_buckets(spark.createDataFrame([("7", 70), (None, 1), ("8", None)], SCHEMA), table, schema, ["k"], replace)
     old, new = (read_marker(spark, table, v)["buckets"] for v in (0, 1))

@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+import shutil
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from ordertrail.plans.order_facts import order_fact_table
 from ordertrail.plans.refresh import committed_version, refresh_facts
 from ordertrail.sources.raw import read_raw
+from ordertrail.sources.schemas import RAW_SCHEMAS
+from ordertrail.streaming.facts import order_fact_stream_refresh
 from tests.rows import bag
 
 RUN_1 = dt.datetime(2021, 1, 1)
@@ -40,7 +45,7 @@ def test_refresh_rewrites_changed_orders_only(spark, odd):
     # No new input: the table keeps its rows.
     third = refresh_facts(full, table, RUN_2)
     assert rows(third) == rows(second)
-    assert committed_version(spark, table) == 3
+    assert committed_version(spark, table) == 2
 
 
 def test_interrupted_refresh_leaves_no_trace(spark, tiny):
@@ -67,3 +72,47 @@ def test_refresh_follows_moved_deleted_and_renamed_values(spark, tiny, tmp_path)
     renamed = raw.market_area.withColumn("name", F.upper("name"))
     for changed in (raw.replace(order_product=moved), raw.replace(move_order=some), raw.replace(market_area=renamed)):
         assert bag(refresh_facts(changed, f"{tmp_path}/t", stamp).collect()) == bag(order_fact_table(changed, stamp).collect())
+
+
+def copied(raw_dir: str, folder: str) -> str:
+    """A copy of the raw tables in which every table is a folder that can receive more files."""
+    for name in RAW_SCHEMAS:
+        os.makedirs(f"{folder}/{name}.parquet")
+        shutil.copy(f"{raw_dir}/{name}.parquet", f"{folder}/{name}.parquet/first.parquet")
+    return folder
+
+
+def test_refresh_reads_only_new_files(spark, tiny, tmp_path):
+    feed, table = copied(tiny, f"{tmp_path}/raw"), f"{tmp_path}/facts"
+    refresh_facts(read_raw(spark, feed), table, RUN_1)
+    refresh_facts(read_raw(spark, feed), table, RUN_2)
+    assert committed_version(spark, table) == 1
+    first = read_raw(spark, tiny)
+    order = first.move_order.filter("confirmation_number like 'HX%'").orderBy("order_sfid").limit(1)
+    order.withColumn("system_updated_ts", F.lit(RUN_1).cast("timestamp_ntz")).write.mode("append").parquet(f"{feed}/move_order.parquet")
+    first.order_review.filter("order_code is null").limit(1).write.mode("append").parquet(f"{feed}/order_review.parquet")
+    found = refresh_facts(read_raw(spark, feed), table, RUN_2)
+    assert rows(found) == rows(order_fact_table(read_raw(spark, feed)))
+    assert {r[0] for r in found.filter(F.col("etl_updated_ts") == RUN_2).select("order_sfid").collect()} == {order.first().order_sfid}
+    # A file that is replaced is compared with what its table held before.
+    first.order_review.filter("rating > 2").coalesce(1).write.parquet(f"{tmp_path}/reviews")
+    shutil.copy(next(Path(f"{tmp_path}/reviews").glob("*.parquet")), f"{feed}/order_review.parquet/first.parquet")
+    assert rows(refresh_facts(read_raw(spark, feed), table, RUN_2)) == rows(order_fact_table(read_raw(spark, feed)))
+
+
+def test_facts_follow_streams_in_any_file_order(spark, tiny, tmp_path):
+    """Tables arrive in parts and in different orders; the stream stops and resumes between them."""
+    raw, feed, work = read_raw(spark, tiny), f"{tmp_path}/raw", f"{tmp_path}/work"
+    parts = {"move_order": (1, 0, 2), "order_product": (0, 2, 1), "payment_txn": (2, 1, 0), "market_area": (0, 1, 2), "job_slot": (1, 2, 0)}
+    for step in range(3):
+        for name in RAW_SCHEMAS:
+            rows_now = raw.table(name)
+            if name in parts:
+                rows_now = rows_now.filter(F.pmod(F.hash(rows_now.columns[0]), F.lit(3)) == parts[name][step])
+            elif step:
+                continue
+            rows_now.coalesce(1).write.mode("append").parquet(f"{feed}/{name}.parquet")
+        found = order_fact_stream_refresh(spark, feed, work)
+    assert rows(found) == rows(order_fact_table(raw))
+    numbers = [r[0] for r in found.select("confirmation_number").collect()]
+    assert numbers == sorted(numbers)
