@@ -26,6 +26,7 @@ from ordertrail.operators import (
     snapshots,
     workers,
 )
+from ordertrail.models import demand
 from ordertrail.models import orders as order_models
 from ordertrail.plans import order_facts, refresh
 from ordertrail.session import run_folder
@@ -376,3 +377,8 @@ def customer_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
 def order_fact_stream_refresh(spark: SparkSession, raw_dir: str, work: str | None = None) -> DataFrame:
     """Carry files that arrived since the last run with the folder ``work`` into the fact table there."""
     return fact_streams.order_fact_stream_refresh(spark, raw_dir, work or run_folder(spark, "fact_stream"))
+
+
+def demand_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
+    r = read_raw(spark, raw_dir)
+    return demand.demand_forecast(r.move_order, r.order_product, r.product_catalog)
