@@ -25,10 +25,9 @@ def line_sequence(
     rows = lines.join(stops, "order_product_sfid", "left").drop("order_product_sfid")
     # Ties may be numbered in any order; every column breaks them, so rows still tied are equal.
     rest = ["product_code", "start_market_code", "end_market_code"]
-    by_start = [F.asc_nulls_last("start_ts"), *[F.asc_nulls_first(c) for c in rest + ["end_ts"]]]
-    by_end = [F.desc_nulls_first("end_ts"), *[F.asc_nulls_first(c) for c in rest + ["start_ts"]]]
-    rows = number_rows(rows, [CN], by_start, "start_rn")
-    return number_rows(rows, [CN], by_end, "end_rn")
+    by_start, by_end = ([F.asc_nulls_first(c) for c in [*rest, other]] for other in ("end_ts", "start_ts"))
+    rows = number_rows(rows, CN, "start_ts", "start_rn", by_start)
+    return number_rows(rows, CN, "end_ts", "end_rn", by_end, latest_first=True)
 
 
 def order_markets(move_order: DataFrame, order_product: DataFrame) -> DataFrame:

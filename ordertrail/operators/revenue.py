@@ -25,8 +25,7 @@ from ordertrail.operators.sequence import number_rows
 
 def number_batches(batches: DataFrame) -> DataFrame:
     """Number each order's batches from the first (NULL created_ts last) and from the last."""
-    numbered = number_rows(batches, [CN], [F.asc_nulls_last("created_ts")], "created_start_rn")
-    return number_rows(numbered, [CN], [F.desc_nulls_first("created_ts")], "created_end_rn")
+    return number_rows(batches, CN, "created_ts", "created_start_rn", from_end="created_end_rn")
 
 
 def booked_revenue_batches(

@@ -1,127 +1,46 @@
 """Row numbering within groups that may be very large.
 
-``row_number() OVER (PARTITION BY g ORDER BY o)`` sends every row of a group to one task. One
-order of a corporate programme owns a tenth of all order lines, so that task would hold a tenth
-of the table. ``number_rows`` computes the same numbers without gathering a group:
-
-1. Range-partition on ``(g, o)`` and sort within partitions. A hot group is spread over many
-   contiguous partitions; each task holds about the same number of rows.
-2. In each task, number the rows of every run of equal ``g`` (Arrow batches, vectorized).
-3. Count rows per (partition, group). A group that continues from earlier partitions needs the
-   sum of its counts there as an offset. Only the first group of a partition can continue from
-   an earlier one, so at most one offset exists per partition: a table with a proven bound of
-   ``num_partitions`` rows, which is broadcast and added to the local numbers.
+``row_number() OVER (PARTITION BY g ORDER BY time)`` sends every row of a group to one task. One
+order of a corporate programme owns a tenth of all order lines, so that task would hold a tenth of
+the table. ``number_rows`` numbers the rows of each day of a group and adds how many rows the group
+has on earlier days, which a small aggregate gives.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# The per-task numbering runs in Python workers; shipping this module's functions by value lets
-# executors run it without the package being installed there.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_PID = "__rn_partition"
-_LOCAL = "__rn_local"
-_OFFSET = "__rn_offset"
-
-
-def _runs_differ(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
-    """True at each position whose value differs from the previous one; NULL equals NULL."""
-    values = column.to_pandas() if hasattr(column, "to_pandas") else column
-    current = values.to_numpy(dtype=object)
-    previous = np.empty_like(current)
-    previous[1:] = current[:-1]
-    nulls = values.isna().to_numpy()
-    prev_nulls = np.zeros_like(nulls)
-    prev_nulls[1:] = nulls[:-1]
-    same = (current == previous) & ~nulls & ~prev_nulls
-    same |= nulls & prev_nulls
-    differ = ~same
-    if len(differ):
-        differ[0] = True
-    return differ
 
-
-def _local_numbering(keys: Sequence[str]):
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        carry_key: tuple | None = None
-        carry_count = 0
-        for batch in batches:
-            n = batch.num_rows
-            if n == 0:
-                yield batch.append_column(_LOCAL, pa.array([], pa.int64()))
-                continue
-            differ = np.zeros(n, dtype=bool)
-            for key in keys:
-                differ |= _runs_differ(batch.column(key))
-            first_key = tuple(batch.column(k)[0].as_py() for k in keys)
-            continues = carry_key is not None and first_key == carry_key
-            run = np.cumsum(differ) - 1
-            starts = np.flatnonzero(differ)
-            local = np.arange(n, dtype=np.int64) - starts[run] + 1
-            if continues:
-                local[run == 0] += carry_count
-            carry_key = tuple(batch.column(k)[n - 1].as_py() for k in keys)
-            carry_count = int(local[-1])
-            yield batch.append_column(_LOCAL, pa.array(local, pa.int64()))
-
-    return number
+#: Stands for a missing time, which sorts as the latest.
+_NEVER = "9999-12-31"
 
 
 def number_rows(
-    df: DataFrame,
-    partition_by: Sequence[str],
-    order_by: Sequence[Column],
-    name: str,
-    num_partitions: int | None = None,
+    df: DataFrame, key: str, time: str, name: str, ties: Sequence[Column] = (), latest_first: bool = False, from_end: str | None = None
 ) -> DataFrame:
-    """Add ``name`` = row_number() over (partition by ``partition_by`` order by ``order_by``).
+    """Add ``name``, the number of each row in its group of equal ``key``, counted from 1.
 
-    ``order_by`` items are sort expressions such as ``F.asc_nulls_last("ts")``. Rows tied on
-    the whole ordering are numbered in an arbitrary order, as with ``row_number``.
+    Rows are numbered by ``time``, earliest first, with NULL as the latest time; ``latest_first``
+    turns that round. ``ties`` order rows with equal times. NULL keys are one group. ``from_end``
+    names a further column that counts from the other end.
     """
-    spark = df.sparkSession
-    if spark.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
-        # The offsets below must read the same range shuffle as the local numbers; without
-        # exchange reuse that is not guaranteed, so fall back to the plain window.
-        window = Window.partitionBy(*partition_by).orderBy(*order_by)
-        return df.withColumn(name, F.row_number().over(window))
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = list(partition_by)
-    sort = [F.asc_nulls_first(k) for k in keys] + list(order_by)
-    ranged = (
-        df.repartitionByRange(n, *sort)
-        .sortWithinPartitions(*sort)
-        .withColumn(_PID, F.spark_partition_id())
-    )
-    schema = T.StructType(ranged.schema.fields + [T.StructField(_LOCAL, T.LongType(), False)])
-    local = ranged.mapInArrow(_local_numbering(keys), schema)
-
-    # Counting from ``local`` keeps the range exchange below an operator that reads every
-    # column, so the counts read the very same shuffle as the numbers (a reused exchange).
-    # Counting from ``ranged`` would let column pruning change that exchange, and a separately
-    # sampled range partitioning could place rows differently.
-    counts = local.groupBy(_PID, *keys).agg(F.count(F.lit(1)).alias("__rn_count"))
-    before = Window.partitionBy(*keys).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        counts.withColumn(_OFFSET, F.sum("__rn_count").over(before))
-        .filter(F.col(_OFFSET).isNotNull())
-        .select(_PID, *[F.col(k).alias(f"__rn_k{i}") for i, k in enumerate(keys)], _OFFSET)
-    )
-    cond = local[_PID] == offsets[_PID]
-    for i, k in enumerate(keys):
-        cond = cond & local[k].eqNullSafe(offsets[f"__rn_k{i}"])
-    joined = local.join(F.broadcast(offsets), cond, "left")
-    return joined.select(
-        *[local[c] for c in df.columns],
-        (local[_LOCAL] + F.coalesce(offsets[_OFFSET], F.lit(0))).cast("int").alias(name),
+    group = F.when(F.col(key).isNotNull(), F.concat(F.lit("="), key)).otherwise("")
+    day = F.coalesce(F.to_date(time), F.lit(_NEVER).cast("date"))
+    rows = df.withColumns({"_group": group, "_day": day})
+    days = Window.partitionBy("_group").orderBy(F.desc("_day") if latest_first else F.asc("_day"))
+    offsets = rows.groupBy("_group", "_day").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_group",
+        "_day",
+        F.coalesce(F.sum("_n").over(days.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+        F.sum("_n").over(Window.partitionBy("_group")).alias("_all"),
     )
+    first = F.desc_nulls_first(time) if latest_first else F.asc_nulls_last(time)
+    number = F.row_number().over(Window.partitionBy("_group", "_day").orderBy(first, *ties))
+    numbered = rows.withColumn("_number", number).join(offsets, ["_group", "_day"])
+    place = F.col("_before") + F.col("_number")
+    added = {name: place.cast("int")}
+    if from_end:
+        added[from_end] = (F.col("_all") - place + 1).cast("int")
+    return numbered.withColumns(added).select(*df.columns, *added)

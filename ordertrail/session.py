@@ -18,8 +18,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # The numbering of large groups relies on reading one range shuffle twice.
-    "spark.sql.exchange.reuse": "true",
 }
 
 

@@ -27,3 +27,9 @@ def test_windows_are_partitioned(spark, tiny):
     for line in text.splitlines():
         if "windowspecdefinition" in line:
             assert "windowspecdefinition(" in line and "windowspecdefinition(__rn" not in line
+
+
+def test_numbering_stays_in_the_jvm(spark, tiny):
+    for job in (jobs.line_sequence, jobs.booked_revenue_batches, jobs.schedule_batches):
+        text = plan_text(job(spark, tiny))
+        assert "MapInArrow" not in text and "EvalPython" not in text
