@@ -1,17 +1,20 @@
 """Models over per-order features: review rating and cancellation risk.
 
 Features come from the fact table, reduced to one row per confirmation number (package lines
-and stored versions repeat an order's measures, so the measures are taken once). Training and
-scoring are Spark ML pipelines: distributed, with no rows collected to the driver.
+and stored versions repeat an order's measures, so the measures are taken once). Cross-validation
+chooses between linear models and boosted trees; the linear ones include one so strongly
+regularised that it gives every order nearly the same value, for data in which features say nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.evaluation import Evaluator, MulticlassClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GBTRegressor, LinearRegression
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,11 +66,26 @@ def _filled(features: DataFrame) -> DataFrame:
     return features.fillna(0.0, subset=list(FEATURES)).checkpoint()
 
 
-def rating_model(features: DataFrame):
-    """Linear regression of the mean review rating on order features (rated orders only)."""
+#: Boosted trees are shallow and few: features of one order interact little, and each tree is a pass.
+TREES = {"maxDepth": 3, "maxIter": 10, "seed": 1}
+REGULARISATION = (0.01, 1.0, 100.0)
+FOLDS = 3
+
+
+def best_model(rows: DataFrame, columns: tuple[str, ...], candidates: list[Estimator], evaluator: Evaluator) -> PipelineModel:
+    """The candidate with the best cross-validated score, trained on all rows."""
+    pipeline = Pipeline(stages=[])
+    grid = ParamGridBuilder().addGrid(pipeline.stages, [[*_prepare(columns), c] for c in candidates]).build()
+    search = CrossValidator(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator, numFolds=FOLDS, seed=1, parallelism=4)
+    return search.fit(rows).bestModel
+
+
+def rating_model(features: DataFrame) -> PipelineModel:
+    """Regression of the mean review rating on order features (rated orders only)."""
     rated = features.filter(F.col("order_review_score").isNotNull())
-    regression = LinearRegression(labelCol="order_review_score", featuresCol="features", regParam=0.1)
-    return Pipeline(stages=[*_prepare(FEATURES), regression]).fit(rated)
+    label = "order_review_score"
+    candidates = [LinearRegression(labelCol=label, regParam=r) for r in REGULARISATION] + [GBTRegressor(labelCol=label, **TREES)]
+    return best_model(rated, FEATURES, candidates, RegressionEvaluator(labelCol=label, metricName="mse"))
 
 
 def rating_prediction(facts: DataFrame, move_order: DataFrame) -> DataFrame:
@@ -86,22 +104,27 @@ KNOWN_EARLY = ("booked_revenue_at_booking", "booked_revenue_at_move_start", "num
 OPEN_STATUSES = ("BOOKED", "IN_PROGRESS", "DRAFT")
 
 
-def cancellation_risk(facts: DataFrame, move_order: DataFrame) -> DataFrame:
-    """Probability that each open order ends cancelled, learned from finished orders.
+def cancellation_model(finished: DataFrame) -> PipelineModel:
+    """Classification of finished orders (``label`` 1: cancelled) by what was known early."""
+    candidates = [LogisticRegression(regParam=r) for r in REGULARISATION] + [GBTClassifier(**TREES)]
+    return best_model(finished, KNOWN_EARLY, candidates, MulticlassClassificationEvaluator(metricName="logLoss"))
+
+
+def with_status(facts: DataFrame, move_order: DataFrame) -> DataFrame:
+    """Features of every confirmation number with the newest status of its order.
 
     An order without lines has no facts yet; its missing measures count as 0.
     """
     status = order_snapshot_latest(move_order).filter(F.col(CN).isNotNull()).groupBy(CN).agg(
         F.max("order_status").alias("order_status")
     )
-    rows = _filled(status.join(order_features(facts), CN, "left"))
-    finished = rows.filter(F.col("order_status").isin("COMPLETED", "CANCELLED")).withColumn(
-        "label", (F.col("order_status") == "CANCELLED").cast("double")
-    )
-    classifier = LogisticRegression(labelCol="label", featuresCol="features", regParam=0.05)
-    model = Pipeline(stages=[*_prepare(KNOWN_EARLY), classifier]).fit(finished)
-    open_orders = rows.filter(F.col("order_status").isin(*OPEN_STATUSES))
-    scored = model.transform(open_orders)
-    return scored.select(
-        CN, "order_status", vector_to_array("probability")[1].alias("cancel_probability")
-    )
+    label = (F.col("order_status") == "CANCELLED").cast("double")
+    return _filled(status.join(order_features(facts), CN, "left")).withColumn("label", label)
+
+
+def cancellation_risk(facts: DataFrame, move_order: DataFrame) -> DataFrame:
+    """Probability that each open order ends cancelled, learned from finished orders."""
+    rows = with_status(facts, move_order)
+    model = cancellation_model(rows.filter(F.col("order_status").isin("COMPLETED", "CANCELLED")))
+    scored = model.transform(rows.filter(F.col("order_status").isin(*OPEN_STATUSES)))
+    return scored.select(CN, "order_status", vector_to_array("probability")[1].alias("cancel_probability"))

@@ -2,10 +2,20 @@
 
 from __future__ import annotations
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from ordertrail import jobs
-from ordertrail.models.orders import FEATURES, KNOWN_EARLY, OPEN_STATUSES, _filled, order_features, rating_model
+from ordertrail.models.orders import (
+    FEATURES,
+    KNOWN_EARLY,
+    OPEN_STATUSES,
+    _filled,
+    cancellation_model,
+    order_features,
+    rating_model,
+    with_status,
+)
 from ordertrail.operators.snapshots import order_snapshot_latest
 from ordertrail.plans.order_facts import order_fact_table
 from ordertrail.sources.raw import read_raw
@@ -24,10 +34,25 @@ def test_rating_model_beats_constant_on_held_out(spark, sf001):
         ((F.col("prediction") - F.col("order_review_score")) ** 2).alias("model"),
         ((F.lit(mean) - F.col("order_review_score")) ** 2).alias("constant"),
     ).agg(F.avg("model"), F.avg("constant")).first()
-    assert scored[0] <= scored[1] * 1.25
+    assert scored[0] <= scored[1] * 1.05
     assert len(FEATURES) > 10
 
 
+def test_cancellation_model_beats_constant_on_held_out(spark, sf001):
+    raw = read_raw(spark, sf001)
+    rows = with_status(order_fact_table(raw), raw.move_order).filter("order_status in ('COMPLETED', 'CANCELLED')")
+    held_out = F.abs(F.xxhash64("confirmation_number")) % 4 == 0
+    train, test = rows.filter(~held_out), rows.filter(held_out)
+    share = train.agg(F.avg("label")).first()[0]
+    chance = vector_to_array("probability")[1]
+
+    def loss(p):
+        return F.avg(-F.ln(F.when(F.col("label") == 1, p).otherwise(1 - p)))
+
+    model, constant = cancellation_model(train).transform(test).agg(loss(chance), loss(F.lit(share))).first()
+    assert model < 0.95 * constant
+
+
 def test_cancellation_risk_uses_nothing_from_after_the_outcome(spark, tiny):
     late = {"executed_revenue", "total_minutes_worked", "pro_payment_total", "damage_amount", "start_delay_minutes"}
     assert not late & set(KNOWN_EARLY)
