@@ -14,7 +14,9 @@ from ordertrail.operators import (
     adjustments,
     approx,
     audits,
+    balances,
     crews,
+    history,
     markets,
     omissions,
     payments,
@@ -382,3 +384,19 @@ def order_fact_stream_refresh(spark: SparkSession, raw_dir: str, work: str | Non
 def demand_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
     r = read_raw(spark, raw_dir)
     return demand.demand_forecast(r.move_order, r.order_product, r.product_catalog)
+
+
+def market_peak_crew(spark: SparkSession, raw_dir: str) -> DataFrame:
+    r = read_raw(spark, raw_dir)
+    return workers.market_peak_crew(r.job_slot, r.order_product)
+
+
+def month_end_balances(spark: SparkSession, raw_dir: str) -> DataFrame:
+    r = read_raw(spark, raw_dir)
+    return balances.month_end_balances(r.move_order, r.order_product, r.product_catalog, r.payment_txn)
+
+
+def order_history(spark: SparkSession, raw_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Merge the order versions into the history table in ``table_dir`` and return it. Without
+    ``table_dir`` a new folder under the checkpoint folder is used."""
+    return history.order_history(read_raw(spark, raw_dir).move_order, table_dir or run_folder(spark, "order_history"))

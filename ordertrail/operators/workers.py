@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertrail.functions import minutes_between
@@ -63,6 +63,34 @@ SELECT *, paid_amount - expected_amount AS difference,
 FROM amounts
 """
 
+PEAK_CREW_SQL = """
+WITH line AS (
+    SELECT DISTINCT order_product_sfid, start_market_code FROM order_product
+    QUALIFY rank() OVER (PARTITION BY order_product_sfid ORDER BY system_updated_ts DESC) = 1
+), piece AS (
+    SELECT DISTINCT start_market_code, pro_sfid, d::date AS work_date,
+        greatest(clock_in_ts, d) AS from_ts, least(clock_out_ts, d + INTERVAL 1 DAY) AS to_ts
+    FROM (
+        SELECT *, unnest(generate_series(date_trunc('day', clock_in_ts), clock_out_ts, INTERVAL 1 DAY)) AS d
+        FROM job_slot LEFT JOIN line USING (order_product_sfid)
+        WHERE pro_sfid IS NOT NULL AND clock_out_ts > clock_in_ts
+    ) WHERE d < clock_out_ts
+), crew AS (
+    SELECT m.start_market_code, m.work_date, m.from_ts, count(DISTINCT p.pro_sfid) AS n
+    FROM (SELECT DISTINCT start_market_code, work_date, from_ts FROM piece) m JOIN piece p
+    ON m.start_market_code IS NOT DISTINCT FROM p.start_market_code AND m.work_date = p.work_date
+        AND p.from_ts <= m.from_ts AND m.from_ts < p.to_ts
+    GROUP BY ALL
+), peak AS (
+    SELECT start_market_code, work_date, n AS peak_workers, from_ts AS peak_start_ts FROM crew
+    QUALIFY row_number() OVER (PARTITION BY start_market_code, work_date ORDER BY n DESC, from_ts) = 1
+)
+SELECT k.start_market_code, k.work_date, w.workers, peak_workers, peak_start_ts
+FROM peak k JOIN (
+    SELECT start_market_code, work_date, count(DISTINCT pro_sfid) AS workers FROM piece GROUP BY ALL
+) w ON k.work_date = w.work_date AND k.start_market_code IS NOT DISTINCT FROM w.start_market_code
+"""
+
 
 def worker_timesheets(job_slot: DataFrame) -> DataFrame:
     """Each worker's clocked slots merged into shifts, with the minutes clocked more than once.
@@ -145,3 +173,41 @@ def payout_rate_check(
         difference.cast(MONEY).alias("difference"),
         F.when(difference > 0, "OVER").when(difference < 0, "UNDER").when(difference == 0, "EVEN").alias("payment_flag"),
     )
+
+
+def market_peak_crew(job_slot: DataFrame, order_product: DataFrame) -> DataFrame:
+    """Per start market and day, how many workers were on the clock, at most at once, and from when.
+
+    A worker on several overlapping slots of a market counts once. Slots without a market are a
+    group of their own.
+    """
+    markets = order_product.groupBy("order_product_sfid").agg(
+        F.max_by("start_market_code", "system_updated_ts").alias("start_market_code")
+    )
+    clocked = job_slot.filter(F.col("pro_sfid").isNotNull() & (F.col("clock_out_ts") > F.col("clock_in_ts")))
+    slots = clocked.select("order_product_sfid", "pro_sfid", "clock_in_ts", "clock_out_ts").join(markets, "order_product_sfid", "left")
+    # One text for market and worker that is never null; worker ids have no line feeds.
+    who = F.concat("pro_sfid", F.lit("\n"), F.coalesce(F.concat(F.lit("="), "start_market_code"), F.lit("")))
+    times = slots.select("start_market_code", "pro_sfid", who.alias("who"), "clock_in_ts", "clock_out_ts").distinct()
+    present = with_merged_start(times, "who", "clock_in_ts", "clock_out_ts", "from_ts")
+    present = present.groupBy("start_market_code", "pro_sfid", "from_ts").agg(F.max("clock_out_ts").alias("to_ts"))
+
+    one_day = F.expr("INTERVAL 1 DAY")
+    last_day = F.to_date(F.col("to_ts") - F.expr("INTERVAL 1 MICROSECOND"))
+    days = present.withColumn("work_date", F.explode(F.sequence(F.to_date("from_ts"), last_day, one_day)))
+    midnight = F.col("work_date").cast("timestamp_ntz")
+    comes = F.struct(F.greatest("from_ts", midnight).alias("moment"), F.lit(1).alias("change"))
+    leaves = F.struct(F.least("to_ts", midnight + one_day).alias("moment"), F.lit(-1).alias("change"))
+    day = ["start_market_code", "work_date"]
+    moments = days.select(*day, F.explode(F.array(comes, leaves)).alias("m")).groupBy(*day, "m.moment").agg(F.sum("m.change").alias("change"))
+    so_far = Window.partitionBy(*day).orderBy("moment")
+    crews = moments.withColumn("crew", F.sum("change").over(so_far))
+    most = F.max("crew").over(Window.partitionBy(*day))
+    peaks = crews.withColumn("most", most).groupBy(*day).agg(
+        F.max("most").alias("peak_workers"), F.min(F.when(F.col("crew") == F.col("most"), F.col("moment"))).alias("peak_start_ts")
+    )
+    workers = days.groupBy(*day).agg(F.count_distinct("pro_sfid").alias("workers"))
+    same = workers["start_market_code"].eqNullSafe(peaks["start_market_code"]) & (workers["work_date"] == peaks["work_date"])
+    return workers.join(peaks, same).select(
+        workers["start_market_code"], workers["work_date"], "workers", "peak_workers", "peak_start_ts"
+    )

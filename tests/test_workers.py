@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 
 from ordertrail import jobs
-from ordertrail.operators.workers import PAYOUT_CHECK_SQL, TIMESHEETS_SQL, payout_rate_check, worker_timesheets
+from ordertrail.operators.workers import PAYOUT_CHECK_SQL, PEAK_CREW_SQL, TIMESHEETS_SQL, market_peak_crew, payout_rate_check, worker_timesheets
 from tests.builders import line, money, order, raw_tables, slot, ts, txn
 from tests.statements import assert_same
 
@@ -19,6 +19,7 @@ def test_reference_sql(spark, request, folder):
     raw_dir = request.getfixturevalue(folder)
     assert_same(jobs.worker_timesheets(spark, raw_dir), TIMESHEETS_SQL, raw_dir)
     assert_same(jobs.payout_rate_check(spark, raw_dir), PAYOUT_CHECK_SQL, raw_dir)
+    assert_same(jobs.market_peak_crew(spark, raw_dir), PEAK_CREW_SQL, raw_dir)
 
 
 def shifts(spark, slots):
@@ -109,3 +110,22 @@ def test_rates_at_clock_in_and_rounding(spark):
         "backwards": (-5, d("20.00"), None, zero, None, None),
         "not worked": (None, None, None, zero, None, None),
     }
+
+
+def test_peaks_at_midnight_and_with_changing_workers(spark):
+    ln = line(order("HX1"))
+    lost = dict(ln, order_product_sfid="unknown")
+    slots = [
+        slot(ln, pro_sfid="P1", clock_in_ts=ts(22), clock_out_ts=ts(2, day=2)),
+        slot(ln, pro_sfid="P1", clock_in_ts=ts(23), clock_out_ts=ts(23, 30)),
+        slot(ln, pro_sfid="P2", clock_in_ts=ts(23), clock_out_ts=ts(0, day=2)),
+        # One leaves as the next one comes: never two at once.
+        slot(ln, pro_sfid="P3", clock_in_ts=ts(2, day=2), clock_out_ts=ts(3, day=2)),
+        slot(lost, pro_sfid="P1", clock_in_ts=ts(5), clock_out_ts=ts(5, 0, 1)),
+    ]
+    r = raw_tables(spark, job_slot=slots, order_product=[ln])
+    assert sorted(map(tuple, market_peak_crew(r.job_slot, r.order_product).collect()), key=str) == [
+        ("ATL", dt.date(2020, 1, 1), 2, 2, ts(23)),
+        ("ATL", dt.date(2020, 1, 2), 2, 1, ts(0, day=2)),
+        (None, dt.date(2020, 1, 1), 1, 1, ts(5)),
+    ]
