@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertrail.functions import minutes_between, month_start
-from ordertrail.operators import markets, revenue, schedule, slots
+from ordertrail.operators import markets, slots
 from ordertrail.operators.lines import CN
-from ordertrail.operators.reports import order_months, reported_orders
+from ordertrail.operators.orders import order_rollup
+from ordertrail.operators.reports import order_months
 
 # HyperLogLog++ relative standard deviation: 1% keeps every estimate well inside 5%.
 DISTINCT_RSD = 0.01
@@ -24,11 +25,9 @@ def approx_customers_by_market_month(
     move_order: DataFrame, order_product: DataFrame, product_catalog: DataFrame
 ) -> DataFrame:
     """Orders and approximate distinct customers per start market and creation month."""
-    booked = revenue.booked_revenue(move_order, order_product, product_catalog)
-    times = schedule.booked_times(move_order, order_product, product_catalog)
     start = markets.order_markets(move_order, order_product).select(CN, "start_market_code")
     orders = (
-        reported_orders(booked, times)
+        order_rollup(move_order, order_product, product_catalog)
         .select(CN)
         .join(order_months(move_order), CN, "left")
         .join(start, CN, "left")

@@ -14,15 +14,10 @@ from pyspark.sql import functions as F
 from ordertrail.functions import minutes_between, month_start
 from ordertrail.operators import adjustments, markets, payments, revenue, schedule, slots, snapshots
 from ordertrail.operators.lines import CN, order_lines, with_product
+from ordertrail.operators.orders import order_rollup
 from ordertrail.operators.rollups import MONEY, REVENUE_MONEY
 
 
-def reported_orders(booked_revenue: DataFrame, booked_times: DataFrame) -> DataFrame:
-    """Non-NULL confirmation numbers with booked revenue and a booked schedule, with revenue."""
-    times = booked_times.select(CN).filter(F.col(CN).isNotNull())
-    return booked_revenue.filter(F.col(CN).isNotNull()).join(times, CN, "inner")
-
-
 def order_months(move_order: DataFrame) -> DataFrame:
     """Each confirmation number's month: that of the earliest created_ts of its order rows."""
     return move_order.filter(F.col(CN).isNotNull()).groupBy(CN).agg(
@@ -32,7 +27,7 @@ def order_months(move_order: DataFrame) -> DataFrame:
 
 def order_status_by_month(move_order: DataFrame) -> DataFrame:
     """Current-state orders per creation month and status as stored."""
-    current = snapshots.order_snapshot_latest(move_order)
+    current = snapshots.latest_versions(move_order, "order_sfid", ["created_ts", "order_status"])
     return current.groupBy(
         month_start("created_ts").alias("created_month"), F.col("order_status")
     ).agg(F.count(F.lit(1)).alias("orders"))
@@ -40,7 +35,8 @@ def order_status_by_month(move_order: DataFrame) -> DataFrame:
 
 def cancellation_breakdown(move_order: DataFrame) -> DataFrame:
     """Cancelled current-state orders by cancellation type and reason, as stored."""
-    current = snapshots.order_snapshot_latest(move_order)
+    columns = ["order_status", "cancellation_type", "cancellation_reason"]
+    current = snapshots.latest_versions(move_order, "order_sfid", columns)
     return (
         current.filter(F.col("order_status") == "CANCELLED")
         .groupBy("cancellation_type", "cancellation_reason")
@@ -79,18 +75,9 @@ def revenue_by_market_month(
     move_order: DataFrame, order_product: DataFrame, product_catalog: DataFrame
 ) -> DataFrame:
     """Booked and executed revenue per start market and order-creation month."""
-    booked = revenue.booked_revenue(move_order, order_product, product_catalog)
-    times = schedule.booked_times(move_order, order_product, product_catalog)
-    orders = reported_orders(booked, times)
-    executed = revenue.executed_revenue(move_order, order_product, product_catalog).filter(
-        F.col(CN).isNotNull()
-    )
+    orders = order_rollup(move_order, order_product, product_catalog)
     start = markets.order_markets(move_order, order_product).select(CN, "start_market_code")
-    rows = (
-        orders.join(order_months(move_order), CN, "left")
-        .join(start, CN, "left")
-        .join(executed, CN, "left")
-    )
+    rows = orders.join(order_months(move_order), CN, "left").join(start, CN, "left")
     return rows.groupBy("start_market_code", "created_month").agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum("booked_revenue_at_booking").cast(REVENUE_MONEY).alias("booked_at_booking"),
@@ -103,12 +90,7 @@ def booked_vs_executed_gap(
     move_order: DataFrame, order_product: DataFrame, product_catalog: DataFrame
 ) -> DataFrame:
     """Per reported order, executed revenue against revenue booked at the last batch."""
-    booked = revenue.booked_revenue(move_order, order_product, product_catalog)
-    times = schedule.booked_times(move_order, order_product, product_catalog)
-    executed = revenue.executed_revenue(move_order, order_product, product_catalog).filter(
-        F.col(CN).isNotNull()
-    )
-    rows = reported_orders(booked, times).join(executed, CN, "left")
+    rows = order_rollup(move_order, order_product, product_catalog)
     return rows.select(
         CN,
         "booked_revenue_at_move_start",
@@ -196,12 +178,7 @@ def partner_revenue(
     One partner holds about a third of partner orders; the grouping is a partial aggregate and
     the partner table is a broadcast dimension, so that partner is never gathered.
     """
-    booked = revenue.booked_revenue(move_order, order_product, product_catalog)
-    times = schedule.booked_times(move_order, order_product, product_catalog)
-    orders = reported_orders(booked, times)
-    executed = revenue.executed_revenue(move_order, order_product, product_catalog).filter(
-        F.col(CN).isNotNull()
-    )
+    orders = order_rollup(move_order, order_product, product_catalog)
     pairs = (
         move_order.filter(F.col("affiliated_partner_sfid").isNotNull())
         .select(CN, "affiliated_partner_sfid")
@@ -210,7 +187,7 @@ def partner_revenue(
     names = partner_account.select(
         F.col("account_sfid").alias("affiliated_partner_sfid"), F.col("name").alias("partner_name")
     )
-    rows = pairs.join(orders, CN, "inner").join(executed, CN, "left")
+    rows = pairs.join(orders, CN, "inner")
     per_partner = rows.groupBy("affiliated_partner_sfid").agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum("booked_revenue_at_booking").cast(REVENUE_MONEY).alias("booked_at_booking"),
