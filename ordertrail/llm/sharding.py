@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ordertrail.llm.blocks import stored
 from ordertrail.session import run_folder
-from ordertrail.streaming.tables import committed_versions, read_version, write_version
+from ordertrail.streaming.buckets import committed_version, read_buckets, write_buckets
 
 SLOTS = 4096
 #: Places within a shard are counted by this many parts of each slot, so that no task numbers a whole shard.
@@ -81,14 +81,14 @@ def edit_slot_map(sizes: DataFrame, map_dir: str, shards: int = SHARDS, slack: f
     makes the map. Later ones write a new version only if a slot has to change its owner.
     """
     spark = sizes.sparkSession
-    versions = committed_versions(spark, map_dir)
-    before = read_version(spark, map_dir, MAP_SCHEMA).select("virtual_slot", "shard")
+    newest = committed_version(spark, map_dir)
+    before = read_buckets(spark, map_dir, MAP_SCHEMA).select("virtual_slot", "shard")
     slots = spark.range(SLOTS).select(F.col("id").cast("int").alias("virtual_slot")).join(sizes, "virtual_slot", "left")
     slots = slots.join(before, "virtual_slot", "left").withColumn("bytes", F.coalesce("bytes", F.lit(0)).cast("long"))
     edited = stored(_balanced(slots, shards, slack), "slot_map")
-    if not versions or not edited.select("virtual_slot", "shard").exceptAll(before).isEmpty():
-        write_version(edited.coalesce(1), map_dir, versions[-1] + 1 if versions else 0)
-    return read_version(spark, map_dir, MAP_SCHEMA)
+    if newest is None or not edited.select("virtual_slot", "shard").exceptAll(before).isEmpty():
+        write_buckets(edited, map_dir, ["virtual_slot"], 0 if newest is None else newest + 1, count=1)
+    return read_buckets(spark, map_dir, MAP_SCHEMA)
 
 
 def with_shard(docs: DataFrame, slot_map: DataFrame, name: str = "shard") -> DataFrame:

@@ -6,7 +6,7 @@ import zlib
 from collections import Counter, defaultdict
 
 from ordertrail.llm.sharding import SLOTS, document_shards, shard_documents, with_shard
-from ordertrail.streaming.tables import committed_versions, read_version
+from ordertrail.streaming.buckets import committed_version, read_buckets
 from tests.llm.corpus import documents, sentences
 
 TEXTS = [(i, sentences(i, 1 + i * 7 % 60)) for i in range(900)]
@@ -15,8 +15,8 @@ TEXTS += [(2000, None), (2001, ""), (2002, "ü" * 9000), (None, "x"), (None, "y"
 
 def versions(spark, folder):
     return [
-        {r.virtual_slot: r.shard for r in read_version(spark, folder, "virtual_slot int, shard int", before=v + 1).collect()}
-        for v in committed_versions(spark, folder)
+        {r.virtual_slot: r.shard for r in read_buckets(spark, folder, "virtual_slot int, shard int", before=v + 1).collect()}
+        for v in range(committed_version(spark, folder) + 1)
     ]
 
 
@@ -42,7 +42,7 @@ def test_slots_move_only_where_the_balance_needs_it(spark, tmp_path):
     shard_documents(docs, folder, 5).count()
     four, five = versions(spark, folder)
     assert set(four) == set(five) == set(range(SLOTS))
-    sizes = {r.virtual_slot: r.bytes for r in read_version(spark, folder, "virtual_slot int, bytes long").collect()}
+    sizes = {r.virtual_slot: r.bytes for r in read_buckets(spark, folder, "virtual_slot int, bytes long").collect()}
     moved = [s for s in five if five[s] != four[s]]
     assert {five[s] for s in moved if sizes[s]} == {4}
     assert sum(sizes[s] for s in moved) <= 0.21 * sum(sizes.values())
@@ -54,7 +54,7 @@ def test_slots_move_only_where_the_balance_needs_it(spark, tmp_path):
 def test_with_shard_keeps_all_columns_and_agrees_with_places(spark, tmp_path):
     docs = documents(spark, TEXTS[:50])
     placed = {r.doc_id: r.shard for r in shard_documents(docs, f"{tmp_path}/map", 3).collect()}
-    found = with_shard(docs.withColumn("shard", docs.source), read_version(spark, f"{tmp_path}/map", "virtual_slot int, shard int"))
+    found = with_shard(docs.withColumn("shard", docs.source), read_buckets(spark, f"{tmp_path}/map", "virtual_slot int, shard int"))
     assert {r.doc_id: r.shard for r in found.collect()} == placed
     assert found.columns == [*docs.columns, "shard"]
 
