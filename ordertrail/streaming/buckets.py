@@ -82,7 +82,7 @@ def bucket(keys: Sequence[str], count: int) -> Column:
 
 
 def read_buckets(
-    spark: SparkSession, table_dir: str, schema: T.StructType, before: int | None = None, only: Iterable[int] | None = None
+    spark: SparkSession, table_dir: str, schema: T.StructType | str, before: int | None = None, only: Iterable[int] | None = None
 ) -> DataFrame:
     """The table's rows (as of the newest version below ``before``; from the buckets in ``only``)."""
     held = read_marker(spark, table_dir, committed_version(spark, table_dir, before))["buckets"]
@@ -127,7 +127,7 @@ def touched_buckets(changes: DataFrame, table_dir: str, keys: Sequence[str]) ->
 
 
 def merge_buckets(
-    changes: DataFrame, table_dir: str, schema: T.StructType, keys: Sequence[str], merge: Merge, version: int | None = None
+    changes: DataFrame, table_dir: str, schema: T.StructType | str, keys: Sequence[str], merge: Merge, version: int | None = None
 ) -> None:
     """Merge ``changes`` into the table; ``merge`` gets the touched buckets' rows and the changes.
 
