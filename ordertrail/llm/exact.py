@@ -1,9 +1,10 @@
 """Exact duplicates by sorting contents.
 
 The normalised texts are range-partitioned by splitters that Spark samples, sorted within each
-partition (on disk where memory is short), and neighbours with equal contents are merged into one
-row. A text that makes up a large part of the corpus is cut into runs by a few bits of the
-document id, so that no partition holds it alone; its runs meet again as one short row each.
+partition (on disk where memory is short), and compared in full with their neighbours. Equal
+neighbours are a run. A text that makes up a large part of the corpus is cut into several runs by a
+few bits of the document id, so that no partition holds it alone; its runs meet again as one short
+row each.
 """
 
 from __future__ import annotations
@@ -37,21 +38,31 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
         F.char_length(text).alias("n_chars"),
         F.pmod(F.xxhash64("doc_id"), F.lit(RUNS)).cast("int").alias("run"),
         content.alias("content"),
-    ).withColumn("head", F.substring("content", 1, SPLITTER_CHARS))
-    equal = Window.partitionBy("head", "run", "content").orderBy(F.desc("n_chars"), "doc_id")
-    to_here = equal.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    # Texts that begin alike are spread by a hash of the rest; equal ones keep one place for each run.
+    place = ["head", "mark", "run"]
+    rows = rows.withColumns({"head": F.substring("content", 1, SPLITTER_CHARS), "mark": F.xxhash64("content")})
+    in_order = Window.partitionBy(*place).orderBy("content", F.desc("n_chars"), "doc_id")
+    to_here = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sorted_rows = rows.repartitionByRange(*place).withColumns({
+        "number": F.row_number().over(in_order),
+        "begins": ~F.col("content").eqNullSafe(F.lag("content").over(in_order)),
+        "ends": ~F.col("content").eqNullSafe(F.lead("content").over(in_order)),
+    })
+    first = F.struct("number", (-F.col("n_chars")).alias("rank"), "doc_id")
     placed = stored(
-        rows.repartitionByRange("head", "run").select(
+        sorted_rows.withColumn("first", F.last(F.when(F.col("begins"), first), ignorenulls=True).over(to_here)).select(
             "doc_id",
             "run",
             F.sha2("content", 256).alias("text_sha256"),
-            F.first(F.struct((-F.col("n_chars")).alias("rank"), "doc_id")).over(to_here).alias("best"),
+            F.struct("first.rank", "first.doc_id").alias("best"),
+            F.when(F.col("ends"), F.col("number") - F.col("first.number") + 1).alias("run_size"),
         ),
         "exact_duplicates",
     )
-    # Counting and choosing are partial aggregates: a hot text shuffles a row per task.
-    groups = placed.groupBy("text_sha256").agg(
-        F.min("best").alias("best"), F.count(F.lit(1)).alias("group_size"), F.collect_set("run").alias("runs")
+    # The last row of each run stands for it.
+    groups = placed.filter(F.col("run_size").isNotNull()).groupBy("text_sha256").agg(
+        F.min("best").alias("best"), F.sum("run_size").alias("group_size"), F.collect_list("run").alias("runs")
     )
     by_run = groups.select(
         "text_sha256", F.explode("runs").alias("run"), F.col("best.doc_id").alias("keep_id"), "group_size"
