@@ -35,6 +35,12 @@ def block_count(docs: DataFrame, total_bytes: int) -> int:
     return max(1, busy, math.ceil(total_bytes / BLOCK_BYTES))
 
 
+def range_count(n_blocks: int) -> int:
+    """Ranges of keys for so many blocks. Each block may ask each range, so there are fewer ranges
+    than blocks where there are many: the rows exchanged stay far below the square of the blocks."""
+    return min(n_blocks, math.ceil(8 * math.sqrt(n_blocks)))
+
+
 def in_blocks(docs: DataFrame, n_blocks: int) -> DataFrame:
     """``block``, ``doc_id`` and ``text`` of each document; a document always gets the same block."""
     return docs.select(
@@ -62,9 +68,9 @@ def ids(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return np.asarray(pc.fill_null(column, int(NULL_ID)), dtype=np.int64)
 
 
-def range_edges(keys: np.ndarray, n_ranges: int) -> np.ndarray:
-    """Where each of ``n_ranges`` equal ranges begins in sorted 64-bit ``keys``, and the end."""
-    limits = np.array([(r << 64) // n_ranges for r in range(1, n_ranges)], dtype=np.uint64)
+def range_edges(keys: np.ndarray, n_ranges: int, bits: int = 64) -> np.ndarray:
+    """Where each of ``n_ranges`` equal ranges begins in sorted ``keys`` of ``bits`` bits, and the end."""
+    limits = np.array([(r << bits) // n_ranges for r in range(1, n_ranges)], dtype=np.uint64)
     return np.concatenate([[0], np.searchsorted(keys, limits), [len(keys)]]).astype(np.int64)
 
 
