@@ -50,14 +50,14 @@ def in_blocks(docs: DataFrame, n_blocks: int) -> DataFrame:
     )
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, codec: str = "snappy") -> DataFrame:
     """Write ``df`` to a new table in the shared checkpoint folder and read it back.
 
     The table outlives lost executors and is computed once, however often it is read.
     """
     spark = df.sparkSession
     path = run_folder(spark, purpose)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=codec)
     return spark.read.schema(df.schema).parquet(path)
 
 
