@@ -59,6 +59,8 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, corpus_dir: st
     """Drop documents that contain ten consecutive words of a benchmark item."""
     items = spark.read.parquet(f"{corpus_dir}/benchmark.parquet")
     hit = find_items(by_row(docs), items).filter("n_hit > 0").select(F.col("doc_id").alias("row_id"))
+    # Once stored, the hits have a known size; where they are few, no text has to move to meet them.
+    hit = blocks.stored(hit, "benchmark_hits")
     return docs.join(hit, "row_id", "left_anti").select(*docs.columns)
 
 

@@ -19,6 +19,8 @@ from ordertrail.llm.words import mixed
 DEPTH = 2
 MIN_BITS, MAX_BITS = 20, 29
 CHUNK_BITS = 18
+#: Keys are turned into cells so many at a time.
+PART_KEYS = 1 << 17
 SCHEMA = "row int, chunk int, gaps binary"
 
 
@@ -51,10 +53,13 @@ def partial_sketches(keys: np.ndarray, bits: int) -> Iterator[pa.RecordBatch]:
     """Rows of ``SCHEMA`` that count ``keys``."""
     size = min(bits, CHUNK_BITS + 4)
     for row in range(DEPTH):
-        hit = np.sort(cells(keys, row, bits)).astype(np.int64)
-        edges = np.searchsorted(hit, np.arange(0, (1 << bits) + 1, 1 << size))
+        hit = np.empty(len(keys), dtype=np.uint32)
+        for at in range(0, len(keys), PART_KEYS):
+            hit[at : at + PART_KEYS] = cells(keys[at : at + PART_KEYS], row, bits)
+        hit.sort()
+        edges = np.append(np.searchsorted(hit, np.arange(0, 1 << bits, 1 << size).astype(np.uint32)), len(hit))
         used = np.flatnonzero(np.diff(edges))
-        packed = [_gaps(hit[edges[c] : edges[c + 1]] - (int(c) << size)) for c in used]
+        packed = [_gaps(hit[edges[c] : edges[c + 1]].astype(np.int64) - (int(c) << size)) for c in used]
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.full(len(used), row, np.int32)), pa.array(used.astype(np.int32)), pa.array(packed, pa.binary())],
             names=["row", "chunk", "gaps"],

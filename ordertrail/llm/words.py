@@ -15,7 +15,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 1 << 21
+#: Working arrays take many times this; it only decides how much is held at once.
+CHUNK_BYTES = 1 << 19
 WHITESPACE = b" \t\n\v\f\r"
 
 _MULTIPLIER = 0x9E3779B97F4A7C15

@@ -5,11 +5,14 @@ from __future__ import annotations
 import json
 import os
 import random
+import tracemalloc
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, drop_benchmark_passages, run
+from ordertrail.llm import sketch
 
 
 def words(seed: int, syllables: str, n: int) -> str:
@@ -50,3 +53,22 @@ def test_null_and_repeated_ids_lose_only_copies(spark, tmp_path, monkeypatch):
     spark.createDataFrame([("q", item)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     packed = Counter(r.doc_id for r in run(spark, str(tmp_path)).filter("piece = 0").collect())
     assert packed == Counter([*range(20), *range(100, 105), None, None, None, None, 60, 61, 61, 62])
+
+
+def test_texts_do_not_move_to_drop_benchmark_passages(spark, tmp_path):
+    passage = " ".join(f"made{i}" for i in range(12))  # made up for the test
+    spark.createDataFrame([("q", passage)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    spark.createDataFrame([(1, f"see {passage}", 1), (2, "other words", 2)], "doc_id long, text string, row_id long").write.parquet(f"{tmp_path}/docs")
+    kept = drop_benchmark_passages(spark, spark.read.parquet(f"{tmp_path}/docs"), str(tmp_path))
+    assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert [r.doc_id for r in kept.collect()] == [2]
+
+
+def test_partial_sketches_take_little_more_than_their_keys():
+    keys = np.random.default_rng(5).integers(0, 1 << 63, 1 << 21).astype(np.uint64)
+    tracemalloc.start()
+    for _ in sketch.partial_sketches(keys, 26):
+        pass
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 1.5 * keys.nbytes
