@@ -32,10 +32,13 @@ def approx_customers_by_market_month(
         .join(order_months(move_order), CN, "left")
         .join(start, CN, "left")
     )
-    accounts = move_order.select(CN, "account_sfid")
-    rows = orders.join(accounts, CN, "left")
+    # An order has one row of its own, which counts it. Counting distinct orders beside the sketch
+    # would keep a sketch for each order.
+    accounts = move_order.select(CN, "account_sfid", F.lit(0).alias("own"))
+    own = move_order.select(CN).distinct().select(CN, F.lit(None).cast("string").alias("account_sfid"), F.lit(1).alias("own"))
+    rows = orders.join(accounts.unionByName(own), CN)
     return rows.groupBy("start_market_code", "created_month").agg(
-        F.count_distinct(CN).alias("orders"),
+        F.sum("own").alias("orders"),
         F.approx_count_distinct("account_sfid", DISTINCT_RSD).alias("approx_customers"),
     )
 

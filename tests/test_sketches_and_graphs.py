@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from ordertrail import jobs
 from ordertrail.functions import minutes_between, month_start
-from ordertrail.operators import crews
+from ordertrail.operators import crews, markets
+from ordertrail.operators.orders import order_rollup
+from ordertrail.operators.reports import order_months
 from ordertrail.sources.loader import load_raw_tables
-from ordertrail.sources.raw import read_table, table_path
+from ordertrail.sources.raw import read_raw, read_table, table_path
 from ordertrail.sources.schemas import RAW_SCHEMAS
 from tests.builders import raw_tables, slot, line, order
 
@@ -29,6 +31,24 @@ def test_distinct_pros_within_five_percent(spark, sf001):
         assert abs(approx[month][1] - pros) <= 0.05 * pros
 
 
+def test_customers_within_five_percent_with_a_sketch_per_market_and_month(spark, sf001):
+    raw = read_raw(spark, sf001)
+    found = jobs.approx_customers_by_market_month(spark, sf001)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    sketches = [ln for ln in plan.splitlines() if "approx_count_distinct" in ln]
+    assert sketches and not any("confirmation_number" in ln.split("functions=")[0] for ln in sketches)
+    orders = order_rollup(raw.move_order, raw.order_product, raw.product_catalog).select("confirmation_number")
+    start = markets.order_markets(raw.move_order, raw.order_product).drop("end_market_code")
+    rows = orders.join(order_months(raw.move_order), "confirmation_number").join(start, "confirmation_number")
+    rows = rows.join(raw.move_order.select("confirmation_number", "account_sfid"), "confirmation_number")
+    exact = rows.groupBy("start_market_code", "created_month").agg(F.count_distinct("confirmation_number"), F.count_distinct("account_sfid")).collect()
+    approx = {(r[0], r[1]): (r[2], r[3]) for r in found.collect()}
+    assert len(exact) == len(approx)
+    for market, month, n, customers in exact:
+        assert approx[market, month][0] == n
+        assert abs(approx[market, month][1] - customers) <= 0.05 * customers
+
+
 def test_minute_quantiles_within_one_percent_of_rank(spark, sf001):
     from ordertrail.operators import markets, slots
     from ordertrail.sources.raw import read_raw
