@@ -9,6 +9,7 @@ A key that stands in a third of all documents is asked for once per block, not o
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +51,25 @@ def in_blocks(docs: DataFrame, n_blocks: int) -> DataFrame:
     )
 
 
+def consecutive(batches: Iterator[pa.RecordBatch], size: int = BLOCK_BYTES) -> Iterator[pa.Table]:
+    """All rows of ``batches`` in tables with about ``size`` bytes of ``text``, in their order."""
+    held, room = [], size
+    for batch in batches:
+        ends = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(batch.column("text")), 0), dtype=np.int64))
+        at = 0
+        while at < len(batch):
+            before = int(ends[at - 1]) if at else 0
+            stop = max(at + 1, int(np.searchsorted(ends, before + room, side="right")))
+            held.append(batch.slice(at, stop - at))
+            room -= int(ends[stop - 1]) - before
+            at = stop
+            if room <= 0 or at < len(batch):
+                yield pa.Table.from_batches(held)
+                held, room = [], size
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def stored(df: DataFrame, purpose: str, codec: str = "snappy") -> DataFrame:
     """Write ``df`` to a new table in the shared checkpoint folder and read it back.
 

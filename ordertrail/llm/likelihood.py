@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -24,9 +25,6 @@ from ordertrail.llm.successors import SPELLED, SYMBOLS, Vocabulary
 from ordertrail.llm.words import LOWER, NOT_SPACE, Texts, chunks, span_hashes, word_spans
 
 CHUNK_CELLS = 1 << 16
-#: The mixers' few weights are learned from one in so many words and first words of pairs; counts
-#: cover all of them.
-PRACTICE = 8
 #: Scores travel with three to four digits; the errors of a text's many words even out.
 SCORE = np.float16
 
@@ -37,24 +35,23 @@ class _Words:
     def __init__(self, column: pa.ChunkedArray) -> None:
         hashes, firsts, total = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)], 0
         endings, sizes = [np.zeros(0, np.uint16)], [np.zeros(0, np.int64)]
-        spelled: dict[int, bytes] = {}
+        spans, held, size = [np.zeros((2, 0), np.int64)], [], 0
         for texts in chunks(column):
             data = LOWER[texts.data]
             starts, ends, first = word_spans(Texts(data, texts.offsets, texts.first), NOT_SPACE)
-            own = span_hashes(data, starts, ends)
-            distinct, at = np.unique(own, return_index=True)
-            raw = data.tobytes()
-            spans = zip(starts[at].tolist(), ends[at].tolist(), strict=True)
-            spelled.update(zip(distinct.tolist(), (raw[a:b] for a, b in spans), strict=True))
-            hashes.append(own)
+            hashes.append(span_hashes(data, starts, ends))
+            spans.append(np.stack([starts, ends]) + size)
+            held.append(data.tobytes())
+            size += len(data)
             endings.append(data[ends - 1] | np.where(ends - starts > 1, data[ends - 2], 32).astype(np.uint16) << 8)
             firsts.append(first[1:] + total)
             sizes.append(np.diff(texts.offsets) - 1)
-            total += len(own)
+            total += len(starts)
         self.first, self.sizes = np.concatenate(firsts), np.concatenate(sizes)
         self.keys, at, self.place = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
         self.endings = np.concatenate(endings)[at]
-        self.spelled = [spelled[k] for k in self.keys.tolist()]
+        raw = b"".join(held)
+        self.spelled = [raw[a:b] for a, b in zip(*np.concatenate(spans, axis=1)[:, at].tolist(), strict=True)]
 
 
 #: A block whose words have been asked for: the texts as places of words, which are much shorter.
@@ -150,6 +147,34 @@ def _added(states: DataFrame, mixer: Mixer) -> Mixer:
     return mixer.joined(state)
 
 
+def _speller(dictionary: DataFrame, tables: Broadcast, least: int) -> Mixer:
+    """A mixer taught on every learned word with fewer than ``least`` occurrences."""
+
+    def practise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        mixer = spelling_mixer()
+        for batch in batches:
+            for words, counts in zip(batch.column("words"), batch.column("counts"), strict=True):
+                data, starts, ends = _spans(words.as_py())
+                own = blocks.from_planes(counts.as_py(), np.int64)
+                rare = (own > 0) & (own < least)
+                learn_spelling(mixer, tables.value, data, starts[rare], ends[rare], own[rare].astype(np.float64))
+        yield pa.RecordBatch.from_arrays([pa.array([mixer.state()], pa.list_(pa.float64()))], names=["state"])
+
+    return _added(dictionary.select("words", "counts").mapInArrow(practise, "state array<double>"), spelling_mixer())
+
+
+def _follower(asked: DataFrame, vocabulary: Broadcast) -> Mixer:
+    """A mixer taught on every learned pair of neighbouring words."""
+
+    def practise(key: tuple[pa.Scalar, ...], questions: pa.Table) -> pa.Table:
+        mixer = successors.mixer()
+        keys, counts, *_ = _merged(questions)
+        successors.learn(mixer, keys[counts > 0], counts[counts > 0], vocabulary.value)
+        return pa.table({"state": pa.array([mixer.state()], pa.list_(pa.float64()))})
+
+    return _added(asked.groupBy("part").applyInArrow(practise, "state array<double>"), successors.mixer())
+
+
 def _merged(questions: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[int]]:
     """Distinct pairs of one range with counts, the place of each asked pair, and where blocks end."""
     asked = [blocks.from_planes(k.as_py(), np.uint64) for k in questions["pairs"]]
@@ -204,13 +229,17 @@ def score_texts(docs: DataFrame) -> DataFrame:
     total = blocks.text_bytes(docs)
     n_blocks = blocks.block_count(docs, total)
     n_ranges = blocks.range_count(n_blocks)
-    dealt = docs.select(
-        F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)).cast("int").alias("block"),
-        F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
+    # A block is named by the number of its first row.
+    numbered = docs.select(
+        F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
         F.coalesce("learn", F.lit(False)).alias("learn"),
     )
 
-    def ask(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in blocks.consecutive(batches):
+            yield from ask_words(table).to_batches()
+
+    def ask_words(table: pa.Table) -> pa.Table:
         words = _Words(table["text"])
         learn = np.asarray(table["learn"], dtype=bool)
         counts = np.bincount(words.place, np.repeat(learn, np.diff(words.first)), len(words.keys)).astype(np.int64)
@@ -227,12 +256,12 @@ def score_texts(docs: DataFrame) -> DataFrame:
                 "texts": blocks.to_planes(np.concatenate([words.first[1:], learn, words.sizes]).astype(np.int64)),
             }
         )
-        return pa.Table.from_pylist([row | {"block": key[0].as_py()} for row in rows], to_arrow_schema(asked))
+        return pa.Table.from_pylist([row | {"block": table["row"][0].as_py()} for row in rows], to_arrow_schema(asked))
 
     asked = StructType.fromDDL(
-        "part int, block int, words binary, counts binary, tokens binary, keys binary, endings binary, ids array<bigint>, texts binary"
+        "part int, block long, words binary, counts binary, tokens binary, keys binary, endings binary, ids array<bigint>, texts binary"
     )
-    stored = blocks.stored(dealt.groupBy("block").applyInArrow(ask, asked), "asked_words", "zstd")
+    stored = blocks.stored(numbered.mapInArrow(ask, asked), "asked_words", "zstd")
     questions = stored.filter("part IS NOT NULL").select("part", "block", "words", "counts")
     texts_left = stored.filter("part IS NULL").select(*BLOCK_COLUMNS)
     dictionary = blocks.stored(
@@ -246,20 +275,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     vocabulary = spark.sparkContext.broadcast(found)
     tables = spark.sparkContext.broadcast(_bit_counts(dictionary, least))
 
-    def practise_spelling(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mixer = spelling_mixer()
-        for batch in batches:
-            for words, counts in zip(batch.column("words"), batch.column("counts"), strict=True):
-                data, starts, ends = _spans(words.as_py())
-                own = blocks.from_planes(counts.as_py(), np.int64)
-                # Words are sorted by hash, so the first ones are a random sample of them.
-                rare = np.flatnonzero((own > 0) & (own < least))
-                chosen = rare[: -(-len(rare) // PRACTICE)]
-                learn_spelling(mixer, tables.value, data, starts[chosen], ends[chosen], own[chosen].astype(np.float64))
-        yield pa.RecordBatch.from_arrays([pa.array([mixer.state()], pa.list_(pa.float64()))], names=["state"])
-
-    taught = dictionary.select("words", "counts").mapInArrow(practise_spelling, "state array<double>")
-    speller = spark.sparkContext.broadcast(_added(taught, spelling_mixer()))
+    speller = spark.sparkContext.broadcast(_speller(dictionary, tables, least))
 
     def answer(key: tuple[pa.Scalar, ...], asked: pa.Table, entries: pa.Table) -> pa.Table:
         joined = entries["words"][0].as_py()
@@ -276,36 +292,26 @@ def score_texts(docs: DataFrame) -> DataFrame:
             }
         )
 
-    def ask_pairs(every: int) -> DataFrame:
-        """The pairs of one in ``every`` ranges; cheaper to find again than to store."""
-
-        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for i in range(batch.num_rows):
-                    row = batch.slice(i, 1).to_pylist()[0]
-                    block = _Block(row)
-                    keys, place = block.pairs(vocabulary.value)
-                    counts = np.bincount(place, np.repeat(block.learn, np.diff(block.first) + 1), len(keys)).astype(np.uint32)
-                    edges = blocks.range_edges(keys, n_ranges, successors.KEY_BITS)
-                    parts = [p for p in np.flatnonzero(np.diff(edges)).tolist() if p % every == 0]
-                    own = [slice(edges[p], edges[p + 1]) for p in parts]
-                    columns = [
-                        pa.array(parts, pa.int32()), pa.array([row["block"]] * len(parts), pa.int32()),
-                        pa.array([blocks.to_planes(keys[o]) for o in own], pa.binary()),
-                        pa.array([blocks.to_planes(counts[o]) for o in own], pa.binary()),
-                    ]
-                    yield pa.RecordBatch.from_arrays(columns, names=["part", "block", "pairs", "counts"])
-
-        return texts_left.mapInArrow(ask, "part int, block int, pairs binary, counts binary").groupBy("part")
-
-    def practise_pairs(key: tuple[pa.Scalar, ...], questions: pa.Table) -> pa.Table:
-        mixer = successors.mixer()
-        keys, counts, *_ = _merged(questions)
-        successors.learn(mixer, keys[counts > 0], counts[counts > 0], vocabulary.value)
-        return pa.table({"state": pa.array([mixer.state()], pa.list_(pa.float64()))})
-
-    taught = ask_pairs(PRACTICE).applyInArrow(practise_pairs, "state array<double>")
-    follower = spark.sparkContext.broadcast(_added(taught, successors.mixer()))
+    def ask_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).to_pylist()[0]
+                block = _Block(row)
+                keys, place = block.pairs(vocabulary.value)
+                counts = np.bincount(place, np.repeat(block.learn, np.diff(block.first) + 1), len(keys)).astype(np.uint32)
+                edges = blocks.range_edges(keys, n_ranges, successors.KEY_BITS)
+                parts = np.flatnonzero(np.diff(edges)).tolist()
+                own = [slice(edges[p], edges[p + 1]) for p in parts]
+                columns = [
+                    pa.array(parts, pa.int32()), pa.array([row["block"]] * len(parts), pa.int64()),
+                    pa.array([blocks.to_planes(keys[o]) for o in own], pa.binary()),
+                    pa.array([blocks.to_planes(counts[o]) for o in own], pa.binary()),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, names=["part", "block", "pairs", "counts"])
+
+    # Cheaper to find again than to store.
+    asked_pairs = texts_left.mapInArrow(ask_pairs, "part int, block long, pairs binary, counts binary")
+    follower = spark.sparkContext.broadcast(_follower(asked_pairs, vocabulary))
 
     def answer_pairs(key: tuple[pa.Scalar, ...], questions: pa.Table) -> pa.Table:
         keys, counts, place, ends = _merged(questions)
@@ -345,9 +351,9 @@ def score_texts(docs: DataFrame) -> DataFrame:
         return pa.table(columns)
 
     answers = questions.select("part", "block", "words").groupBy("part").cogroup(dictionary.groupBy("part")).applyInArrow(
-        answer, "block int, part int, counts binary, scores binary"
+        answer, "block long, part int, counts binary, scores binary"
     )
-    followers = ask_pairs(1).applyInArrow(answer_pairs, "block int, part int, scores binary")
+    followers = asked_pairs.groupBy("part").applyInArrow(answer_pairs, "block long, part int, scores binary")
     answers = answers.unionByName(followers, allowMissingColumns=True)
     scored = texts_left.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         add_up, "doc_id long, n_tokens long, n_known long, base_score double, score double, bits_per_byte double"

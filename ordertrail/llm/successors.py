@@ -69,24 +69,32 @@ def mixer() -> Mixer:
 
 
 def _steps(keys: np.ndarray, counts: np.ndarray, vocabulary: Vocabulary, left_out: int) -> Iterator[tuple]:
-    """Gate, log-odds, bit and position for each bit of sorted pairs that hold whole contexts."""
+    """Each bit of sorted distinct pairs that hold whole contexts, once for all pairs that share it.
+
+    Gives, per group of pairs with equal first bits, its group of the step before, how often it
+    occurs, gate, log-odds, bit and position. The groups of the last step are the pairs.
+    """
     sums = np.concatenate([[0], np.cumsum(counts)])
     symbols = (keys & np.uint64(SYMBOLS - 1)).astype(np.int64)
-    above, general = None, np.full(len(keys), vocabulary.sums[0].sum())
+    changes = keys[1:] ^ keys[:-1]
+    before = above = general = None
     for shift in range(BITS, -1, -1):
-        edges = np.append(np.flatnonzero(np.diff(keys >> np.uint64(shift), prepend=~np.uint64(0))), len(keys))
-        same = np.repeat(np.diff(sums[edges]), np.diff(edges)).astype(np.float64)
-        if above is not None:
-            bit = symbols >> shift & 1
-            overall = vocabulary.sums[shift][symbols >> shift]
-            other = above - same
+        begins = np.append(0, np.flatnonzero(changes >> np.uint64(shift)) + 1)
+        same = np.diff(sums[np.append(begins, len(keys))]).astype(np.float64)
+        if before is None:
+            overall = np.full(len(begins), vocabulary.sums[0].sum())
+        else:
+            parent = np.repeat(np.arange(len(before)), np.diff(np.append(np.searchsorted(begins, before), len(begins))))
+            symbol = symbols[begins] >> shift
+            bit = symbol & 1
+            overall = vocabulary.sums[shift][symbol]
+            other = above[parent] - same
             seen = np.maximum(same - left_out, 0)
-            chance = (np.maximum(overall - left_out, 0) + 0.05) / (np.maximum(general - left_out, 0) + 0.1)
+            chance = (np.maximum(overall - left_out, 0) + 0.05) / (np.maximum(general[parent] - left_out, 0) + 0.1)
             odds = np.stack([np.log(chance / (1 - chance)), *(np.log((seen + p * chance) / (other + p * (1 - chance))) for p in PRIORS)])
             gate = np.minimum(np.log2(seen + other + 1).astype(np.int64), GATES - 1) * 2 + ((seen > 0) & (other > 0))
-            yield gate, np.where(bit == 1, odds, -odds), bit, BITS - 1 - shift
-            general = overall
-        above = same
+            yield parent, same, gate, np.where(bit == 1, odds, -odds), bit, BITS - 1 - shift
+        before, above, general = begins, same, overall
 
 
 def _batches(keys: np.ndarray) -> Iterator[slice]:
@@ -102,14 +110,16 @@ def _batches(keys: np.ndarray) -> Iterator[slice]:
 def learn(own: Mixer, keys: np.ndarray, counts: np.ndarray, vocabulary: Vocabulary) -> None:
     """Learn from sorted distinct pairs that occur ``counts`` times."""
     for part in _batches(keys):
-        for gate, odds, bit, position in _steps(keys[part], counts[part], vocabulary, 1):
-            own.learn(gate, odds, bit, counts[part].astype(np.float64), position)
+        for _, times, gate, odds, bit, position in _steps(keys[part], counts[part], vocabulary, 1):
+            own.learn(gate, odds, bit, times, position)
 
 
 def log10_following(own: Mixer, keys: np.ndarray, counts: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
     """How likely the symbol of each sorted distinct pair is after its previous word."""
     out = np.zeros(len(keys))
     for part in _batches(keys):
-        for gate, odds, bit, position in _steps(keys[part], counts[part], vocabulary, 0):
-            out[part] += own.log10_chance(gate, odds, bit, position)
+        total = np.zeros(part.stop - part.start)
+        for parent, _, gate, odds, bit, position in _steps(keys[part], counts[part], vocabulary, 0):
+            total = total[parent] + own.log10_chance(gate, odds, bit, position)
+        out[part] = total
     return out

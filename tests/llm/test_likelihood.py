@@ -8,11 +8,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ordertrail.llm import successors
-from ordertrail.llm.likelihood import document_likelihoods, score_texts
+from ordertrail.llm import blocks, successors
+from ordertrail.llm.likelihood import _follower, _speller, document_likelihoods, score_texts
 from ordertrail.llm.mixing import CELLS, log10_spelled, spelling_mixer
 from tests.conftest import data_root
 from tests.llm.corpus import documents
@@ -66,6 +67,40 @@ def test_held_out_documents_beat_word_counts(spark):
     assert sums[0] > 0.97 * sums[1]  # both are negative
 
 
+def test_every_rare_word_teaches_spelling(spark):
+    words = [f"w{i}".encode() for i in range(500)]
+    times = np.arange(500) % 5
+    row = (b"".join(w + b" " for w in words), blocks.to_planes(times))
+    tables = spark.sparkContext.broadcast(np.zeros((CELLS, 2), np.float16))
+    mixer = _speller(spark.createDataFrame([row], "words binary, counts binary"), tables, 4)
+    bits = sum(8 * (len(w) + 1) * int(n) for w, n in zip(words, times, strict=True) if n < 4)
+    assert mixer.seen.sum() == pytest.approx(bits)
+
+
+def test_every_pair_teaches_what_follows(spark):
+    hashes = np.arange(1, 301, dtype=np.uint64)
+    vocabulary = successors.Vocabulary(hashes, np.full(300, 9), 10, 10)
+    symbols = np.random.default_rng(4).integers(2, 302, 4000)
+    keys, times = np.unique(successors.pairs(symbols, np.zeros(4000, np.uint16), np.array([0, 4000])), return_counts=True)
+    edges = blocks.range_edges(keys, 16, successors.KEY_BITS)
+    rows = [
+        (p, 0, blocks.to_planes(keys[a:b]), blocks.to_planes(times[a:b].astype(np.uint32)))
+        for p, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)) if b > a
+    ]
+    asked = spark.createDataFrame(rows, "part int, block long, pairs binary, counts binary")
+    mixer = _follower(asked, spark.sparkContext.broadcast(vocabulary))
+    assert mixer.seen.sum() == pytest.approx(4001 * successors.BITS)
+
+
+def test_blocks_take_all_rows_in_order():
+    texts = ["a" * n for n in (3, 0, 50, 4, 4, 4, 1)] + [None, "b"]
+    batches = pa.table({"text": texts}).to_batches(max_chunksize=4)
+    tables = list(blocks.consecutive(iter(batches), 8))
+    assert [t for table in tables for t in table["text"].to_pylist()] == texts
+    assert all(sum(len(t or "") for t in table["text"].to_pylist()) <= 8 or len(table) == 1 for table in tables if "a" * 50 not in table["text"].to_pylist())
+    assert list(blocks.consecutive(iter([]))) == []
+
+
 def test_chances_of_symbols_add_up_to_one():
     rng = np.random.default_rng(3)
     hashes = rng.integers(1, 1 << 60, 5000).astype(np.uint64)
