@@ -78,7 +78,7 @@ def copied(raw_dir: str, folder: str) -> str:
     """A copy of the raw tables in which every table is a folder that can receive more files."""
     for name in RAW_SCHEMAS:
         os.makedirs(f"{folder}/{name}.parquet")
-        shutil.copy(f"{raw_dir}/{name}.parquet", f"{folder}/{name}.parquet/first.parquet")
+        shutil.copyfile(f"{raw_dir}/{name}.parquet", f"{folder}/{name}.parquet/first.parquet")
     return folder
 
 
